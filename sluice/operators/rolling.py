@@ -257,3 +257,28 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Ru
     return joined.select(*[F.col(c) for c in base_cols],
                          *[a.combine(F.col(f"__c_{n}"), F.col(f"__l_{n}")).alias(n)
                            for n, a in aggs.items()])
+
+
+@dataclass
+class PreviousValue(RunningAgg):
+    """``value`` of the row just before this one in the order (null for the first)."""
+
+    value: Column | str
+
+    def _s(self) -> Column:
+        return F.struct(_as_col(self.value).alias("v"))
+
+    def inclusive(self) -> bool:
+        return False
+
+    def local(self, w):
+        return F.last(self._s()).over(w)
+
+    def total(self):
+        return F.max_by(self._s(), F.col(_ORD))
+
+    def carry(self, total, w_prev):
+        return F.last(total).over(w_prev)
+
+    def combine(self, carried, local):
+        return F.coalesce(local, carried)["v"]

@@ -117,3 +117,17 @@ PRINT_TEXT_SQL = VALID_READINGS_CTE + """
 SELECT line_id, 'WaterSensor(id=' || id || ', ts=' || ts || ', vc=' || vc || ')' AS record
 FROM readings
 """
+
+MAX_FAN_OUT_SQL = VALID_READINGS_CTE + """
+, w AS (
+  SELECT line_id, id,
+         first_value(ts) OVER w AS first_ts, max(vc) OVER w AS max_vc,
+         max({'v': vc, 'o': -line_id, 'l': line_id, 't': ts}) OVER w AS bf,
+         max({'v': vc, 'o': line_id, 'l': line_id, 't': ts}) OVER w AS bl
+  FROM readings
+  WINDOW w AS (PARTITION BY id ORDER BY line_id ROWS UNBOUNDED PRECEDING))
+SELECT 'max' AS branch, line_id, id, CAST(NULL AS BIGINT) AS src_line_id, first_ts AS ts,
+       max_vc AS vc FROM w
+UNION ALL SELECT 'maxby_first', line_id, id, bf.l, bf.t, bf.v FROM w
+UNION ALL SELECT 'maxby_last', line_id, id, bl.l, bl.t, bl.v FROM w
+"""
