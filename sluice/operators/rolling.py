@@ -24,7 +24,7 @@ partitioning) and the join keeps the big side in place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -91,7 +91,10 @@ class RunningSum(RunningAgg):
 class RunningCount(RunningSum):
     """Number of rows so far."""
 
-    value: Column | str = field(default_factory=lambda: F.lit(1).cast("bigint"))
+    value: Column | str | None = None
+
+    def _v(self) -> Column:
+        return F.lit(1).cast("bigint")
 
 
 @dataclass
