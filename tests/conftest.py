@@ -5,6 +5,11 @@ import pytest
 
 from sluice.session import local_session
 
+# Python workers import test helpers (fake store clients) by module name.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_HERE, os.path.dirname(_HERE)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 
 @pytest.fixture(scope="session")
 def data_root():
