@@ -1,8 +1,8 @@
 """Reading lines to typed readings, with rejects kept apart.
 
-Parsing is one Spark SQL expression (:func:`sluice.functions.parse_reading`),
-so it runs inside whole-stage code generation next to the scan, and the
-filter on validity is evaluated before any shuffle.
+Parsing is a few projections of built-in Spark SQL expressions, so it runs
+inside whole-stage code generation next to the scan, and the filter on
+validity is evaluated before any shuffle.
 """
 
 from __future__ import annotations
@@ -10,17 +10,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.readings import READING_REASONS, parse_reading
+from sluice.functions.numbers import strict_int, strict_long
+from sluice.functions.readings import (
+    BAD_TS,
+    BAD_VC,
+    MISSING_FIELD,
+    READING_REASONS,
+)
 
 READING_COLUMNS = ["id", "ts", "vc"]
 
 
 def with_parsed(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """The input with ``id``, ``ts``, ``vc`` and ``reason`` added (reason null when valid)."""
-    return lines.withColumn("__r", parse_reading(value_col)).select(
-        *[F.col(c) for c in lines.columns],
-        F.col("__r.id").alias("id"), F.col("__r.ts").alias("ts"),
-        F.col("__r.vc").alias("vc"), F.col("__r.reason").alias("reason"))
+    """The input with ``id``, ``ts``, ``vc`` and ``reason`` added (reason null when valid).
+
+    The same rules as :func:`sluice.functions.parse_reading`, computed in
+    stages: the split, then the field checks, then the result.  Spark does
+    not share subexpressions that sit in conditional branches, so the single
+    expression would split each line once per output field.
+    """
+    keep = [F.col(c) for c in lines.columns]
+    staged = lines.select(*keep, F.split(F.col(value_col), ",", 4).alias("__p"))
+    staged = staged.select(
+        *keep,
+        F.get("__p", 0).alias("__id"),
+        strict_long(F.get("__p", 1)).alias("__ts"),
+        strict_int(F.get("__p", 2)).alias("__vc"),
+        (F.col(value_col).isNotNull() & (F.size("__p") >= 3)
+         & ((F.get("__p", 2) != "") | ((F.size("__p") == 4) & F.get("__p", 3).rlike("[^,]"))))
+        .alias("__three"))
+    reason = (F.when(~F.coalesce(F.col("__three"), F.lit(False)), F.lit(MISSING_FIELD))
+              .when(F.col("__ts").isNull(), F.lit(BAD_TS))
+              .when(F.col("__vc").isNull(), F.lit(BAD_VC)))
+    staged = staged.select(*keep, "__id", "__ts", "__vc", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return staged.select(
+        *keep,
+        F.when(ok, F.col("__id")).alias("id"), F.when(ok, F.col("__ts")).alias("ts"),
+        F.when(ok, F.col("__vc")).alias("vc"), "reason")
 
 
 def valid_readings(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None,
