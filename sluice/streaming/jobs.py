@@ -152,26 +152,75 @@ def start_max_fan_out(lines: DataFrame, out_dir: str, checkpoint: str,
 
 # ---- words -----------------------------------------------------------------------------
 
-_WORD_COLS = [("line_id", "bigint"), ("pos", "int"), ("word", "string")]
-
-
 def running_word_counts_stream(lines: DataFrame, fold: Fold | None = None,
-                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                               buckets: int = DEFAULT_BUCKETS,
+                               order: list[tuple[str, str]] | None = None) -> DataFrame:
     """Each token occurrence with its word's count so far, from per-word state.
 
     ``fold`` is the per-word state function; the default counts from 0.
+    ``order`` names the line-order columns with their types (default
+    ``line_id``); tokens follow them, then their position in the line.
     """
-    words = explode_words(lines, keep=["line_id"])
-    return keyed_fold(words, "word", ["line_id", "pos"], fold or CountFold(), _WORD_COLS,
-                      buckets).select("line_id", "pos", "word", "cnt")
+    order = order or [("line_id", "bigint")]
+    names = [c for c, _ in order]
+    words = explode_words(lines, keep=names)
+    cols = order + [("pos", "int"), ("word", "string")]
+    return keyed_fold(words, "word", names + ["pos"], fold or CountFold(), cols,
+                      buckets).select(*names, "pos", "word", "cnt")
 
 
 def start_word_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                       available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
-                      fold: Fold | None = None, label: str = "words") -> StreamingQuery:
+                      fold: Fold | None = None, label: str = "words",
+                      order: list[tuple[str, str]] | None = None) -> StreamingQuery:
     """Running word counts written as text lines ``(word,cnt)`` and as a Parquet table."""
-    rows = running_word_counts_stream(lines, fold, buckets)
+    rows = running_word_counts_stream(lines, fold, buckets, order)
     text = {"text": _labelled(label, lambda b: F.concat(
         F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")))}
     fn = batch_outputs({"table": lambda b: b}, out_dir, text=text)
     return _start(rows, checkpoint, available_now, batch_fn=fn)
+
+
+# ---- redistribution --------------------------------------------------------------------
+
+def start_fan_out(lines: DataFrame, out_dir: str, checkpoint: str, m: int = 2, n: int = 4,
+                  seed: int = 7, available_now: bool = False) -> StreamingQuery:
+    """One line stream through four redistribution branches, each written as labelled text.
+
+    Per micro-batch the lines are held once (persisted), placed into ``m``
+    upstream tasks, and sent from there by key, at random, round robin and by
+    local round robin into ``n`` tasks.  Every branch writes its rows as
+    labelled text under ``<out>/<branch>`` and as a table under
+    ``<out>/table``.  The batch is read from the source once for all four.
+    """
+    from sluice.operators.partitioning import (
+        partition_by_key,
+        partition_random,
+        partition_rescale,
+        partition_round_robin,
+    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        upstream = batch.select("line_id", "value").repartition(m).persist()
+        try:
+            tagged = upstream.withColumn("src_task", F.spark_partition_id())
+            branches = {
+                "key": partition_by_key(tagged, n, "value"),
+                "shuffle": partition_random(tagged, n, seed, "line_id"),
+                "rebalance": partition_round_robin(tagged, n),
+                "rescale": partition_rescale(upstream, m, n, order_by=["line_id"]),
+            }
+            for name, frame in branches.items():
+                rows = frame.select(F.lit(name).alias("branch"), "line_id", "value",
+                                    "src_task", "task").persist()
+                try:
+                    rows.write.mode("overwrite").parquet(
+                        f"{out_dir}/table/branch={name}/batch_id={batch_id}")
+                    rows.select(F.concat(task_prefix(name), F.col("value")).alias("value")) \
+                        .write.mode("overwrite").text(f"{out_dir}/{name}/batch_id={batch_id}")
+                finally:
+                    rows.unpersist()
+        finally:
+            upstream.unpersist()
+
+    return _start(lines, checkpoint, available_now, batch_fn=run)

@@ -113,3 +113,25 @@ def test_folds_match_plain_python():
         assert c["cnt"].tolist() == [1, 1, 2, 3, 4, 2, 5]
         t = fold_in_two_batches(SumFold("vc", "s"), rows, split)
         assert t["s"].tolist() == [3, 7, 8, 13, 15, 6, 20]
+
+
+def test_text_file_word_counts_stream(spark, scratch):
+    # Lines made up for the test, with double spaces, a blank line and a line of spaces.
+    texts = ["red apple\nred pear\n", "red plum\n\nred  grape\n", "green pear\n   \nred\n"]
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    for i, t in enumerate(texts):
+        p = os.path.join(land, f"notes-{i}.txt")
+        with open(p, "w") as f:
+            f.write(t)
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    from sluice.sources.text import read_numbered_text_stream
+
+    lines = read_numbered_text_stream(spark, land, max_files_per_trigger=1)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_word_counts(lines, out, ck, available_now=True, buckets=4,
+                           order=[("file_name", "string"), ("line_no", "int")]).awaitTermination()
+    got = spark.read.parquet(f"{out}/table").orderBy("file_name", "line_no", "pos").collect()
+    assert [(r.word, r.cnt) for r in got] == [
+        ("red", 1), ("apple", 1), ("red", 2), ("pear", 1), ("red", 3), ("plum", 1), ("", 1),
+        ("red", 4), ("", 2), ("grape", 1), ("green", 1), ("pear", 2), ("red", 5)]
