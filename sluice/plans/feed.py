@@ -80,21 +80,20 @@ def readings_final_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Count, sum and maximum of the level, the first reading's timestamp and the
     latest reading, all in one grouped aggregate: ``min_by``/``max_by`` on
-    ``line_id`` pick the first and latest readings, and every aggregate is
+    ``line_id`` pick the first and latest readings.  Every buffer is
+    fixed-width, so Spark uses hash aggregation, and every aggregate is
     combined per partition before the shuffle, so a hot sensor costs one
     partial row per partition.
     """
     r = feed_readings(spark, data_dir)
-    latest = F.max_by(F.struct("line_id", "ts", "vc"), "line_id")
     return r.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.sum("vc").cast("bigint").alias("sum_vc"),
         F.max("vc").alias("max_vc"),
         F.min_by("ts", "line_id").alias("first_ts"),
-        latest.alias("last")).select(
-        "id", "n_readings", "sum_vc", "max_vc", "first_ts",
-        F.col("last.line_id").alias("last_line_id"), F.col("last.ts").alias("last_ts"),
-        F.col("last.vc").alias("last_vc"))
+        F.max("line_id").alias("last_line_id"),
+        F.max_by("ts", "line_id").alias("last_ts"),
+        F.max_by("vc", "line_id").alias("last_vc"))
 
 
 def readings_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,17 @@ class IndexClient(Protocol):
     def close(self) -> None: ...
 
 
-def latest_documents(df: DataFrame, index: str, doc_id: Column, source: Column,
-                     order: str | Column) -> DataFrame:
-    """One ``(index, doc_id, source)`` row per document: the source of its latest row."""
-    return (df.select(F.lit(index).alias("index"), doc_id.cast("string").alias("doc_id"),
-                      source.alias("source"), F.col(order).alias("__o") if isinstance(order, str)
-                      else order.alias("__o"))
-            .groupBy("index", "doc_id").agg(F.max_by("source", "__o").alias("source")))
+def latest_documents(df: DataFrame, index: str, doc_id: Column, order: str, cols: list[str],
+                     source: Column) -> DataFrame:
+    """One ``(index, doc_id, source)`` row per document, from its latest row in ``order``.
+
+    ``cols`` are picked from the latest row with one ``max_by`` each (hash
+    aggregation for numeric columns) and ``source`` is rendered from them
+    once per document.
+    """
+    keyed = df.select(doc_id.cast("string").alias("doc_id"), order, *[c for c in cols])
+    latest = keyed.groupBy("doc_id").agg(*[F.max_by(c, order).alias(c) for c in cols])
+    return latest.select(F.lit(index).alias("index"), "doc_id", source.alias("source"))
 
 
 def deliver_documents(docs: DataFrame, factory: Callable[[], IndexClient],

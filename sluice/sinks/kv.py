@@ -40,6 +40,16 @@ def latest_per_key(df: DataFrame, key: str | Column, value: str | Column, order:
     return df.groupBy(k.alias(key_name)).agg(F.max_by(value, order).alias(value_name))
 
 
+def latest_row_per_key(df: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
+    """One row per key: ``key`` and ``cols`` taken from its row with the largest ``order``.
+
+    Each column is its own ``max_by`` on the order column, so numeric
+    columns keep a fixed-width aggregation buffer and Spark uses hash
+    aggregation; render text (such as JSON) after this step, not before.
+    """
+    return df.groupBy(key).agg(*[F.max_by(c, order).alias(c) for c in cols])
+
+
 def merge_snapshot(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge latest values into a ``(key, value)`` snapshot.
 

@@ -90,12 +90,14 @@ def test_kv_hash_one_named_hash(spark, readings, scratch):
 
 
 def test_index_constant_id_keeps_last_and_flushes_in_bulk(spark, readings, scratch):
-    docs = latest_documents(readings, "sensor", F.lit("1001"), reading_json(), "line_id")
+    docs = latest_documents(readings, "sensor", F.lit("1001"), "line_id", ["id", "ts", "vc"],
+                            reading_json())
     deliver_documents(docs, file_store_factory(scratch), flush_actions=1)
     state, bulks = replay_state(scratch)
     assert state == {("sensor", "1001"): '{"id":"b","ts":15,"vc":-1}'}
     assert bulks == [1]
-    by_id = latest_documents(readings, "sensor", F.col("id"), reading_json(), "line_id")
+    by_id = latest_documents(readings, "sensor", F.col("id"), "line_id", ["id", "ts", "vc"],
+                             reading_json())
     folder = os.path.join(scratch, "by_id")
     os.makedirs(folder)
     deliver_documents(by_id.coalesce(1), file_store_factory(folder), flush_actions=10)
