@@ -31,20 +31,29 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Parse the feed into a typed readings table and quarantine the rest.
 
-    Lines are read with the declared schema and checked one by one; valid
-    lines go to ``<out>/readings`` and rejected lines, with their reason, to
-    ``<out>/quarantine``.  Both are written in overwrite mode, so a rerun on
-    the same input leaves the same tables.  Returns the readings table.
+    Lines are read with the declared schema and checked one by one, in one
+    pass: every line is written once, partitioned by the table it belongs
+    to, so valid lines land in ``<out>/table=readings`` and rejected lines,
+    with their raw text and reason, in ``<out>/table=quarantine``.  The
+    write replaces the folder, so a rerun on the same input leaves the same
+    tables.  Returns the readings table.
     """
     out = output_dir(spark, "sensor_feed_ingest", out_dir)
     parsed = with_parsed(read_table(spark, data_dir, "sensor_feed"))
-    readings = parsed.where(F.col("reason").isNull()).select(
+    ok = F.col("reason").isNull()
+    parsed.select(
+        "line_id", "file_name", "line_no", "id", "ts", "vc",
+        F.when(~ok, F.col("value")).alias("value"), "reason",
+        F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("table"),
+    ).write.mode("overwrite").partitionBy("table").parquet(out)
+    return spark.read.parquet(f"{out}/table=readings").select(
         "line_id", "file_name", "line_no", "id", "ts", "vc")
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
+
+
+def quarantine_of(spark: SparkSession, ingest_dir: str) -> DataFrame:
+    """The rejected lines written by :func:`sensor_feed_ingest`."""
+    return spark.read.parquet(f"{ingest_dir}/table=quarantine").select(
         "line_id", "file_name", "line_no", "value", "reason")
-    readings.write.mode("overwrite").parquet(f"{out}/readings")
-    rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings")
 
 
 def sensor_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

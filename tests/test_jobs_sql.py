@@ -89,3 +89,13 @@ def test_sensor_table_user_writer(spark, data_root, scratch):
     with sqlite3.connect(path) as conn:
         stored = sorted(conn.execute("SELECT id, ts, vc FROM sensor").fetchall())
     assert stored == sorted(tuple(r) for r in rows.collect())
+
+
+def test_ingest_quarantines_every_reject(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    readings = feed.sensor_feed_ingest(spark, data_dir, out_dir=scratch)
+    rejects = feed.quarantine_of(spark, scratch)
+    total = spark.read.parquet(os.path.join(data_dir, "sensor_feed.parquet")).count()
+    assert readings.count() + rejects.count() == total
+    assert_matches_sql(rejects.select("line_id", "value", "reason"), feed_sql.FEED_REJECTS_SQL,
+                       data_dir)
