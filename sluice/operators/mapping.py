@@ -9,6 +9,8 @@ partition index, stage and attempt) is handed to every call.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -47,13 +49,39 @@ def map_with_lifecycle(
     return df.mapInPandas(run, schema)
 
 
+class TaskAudit:
+    """Default per-task hooks: open an audit record, count rows, log it at teardown.
+
+    The record names the stage, partition and attempt, and the log line is
+    written to the executor's log when the task ends, also when it fails.
+    """
+
+    def setup(self, ctx: TaskContext) -> dict:
+        return {"stage": ctx.stageId(), "task": ctx.partitionId(),
+                "attempt": ctx.attemptNumber(), "rows": 0, "started": time.time()}
+
+    def teardown(self, record: dict, ctx: TaskContext) -> None:
+        logging.getLogger("sluice.tasks").info(
+            "stage %s task %s attempt %s: %s rows in %.3fs", record["stage"], record["task"],
+            record["attempt"], record["rows"], time.time() - record["started"])
+
+
 def tag_task(batch: pd.DataFrame, resource: Any, ctx: TaskContext) -> pd.DataFrame:
     """Map function that adds the handling task's 0-based index as ``task``."""
+    if isinstance(resource, dict) and "rows" in resource:
+        resource["rows"] += len(batch)
     return batch.assign(task=pd.Series(ctx.partitionId(), index=batch.index, dtype="int32"))
 
 
 def with_task_info(df: DataFrame, setup=None, teardown=None) -> DataFrame:
-    """The rows with the index of the task that handled them, under a per-task lifecycle."""
+    """The rows with the index of the task that handled them, under a per-task lifecycle.
+
+    Without hooks, :class:`TaskAudit` opens a record per task and logs the
+    task's row count when it ends.
+    """
+    if setup is None and teardown is None:
+        audit = TaskAudit()
+        setup, teardown = audit.setup, audit.teardown
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return map_with_lifecycle(df, tag_task, schema + ", task int", setup, teardown)
 
