@@ -34,9 +34,10 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     Lines are read with the declared schema and checked one by one, in one
     pass: every line is written once, partitioned by the table it belongs
     to, so valid lines land in ``<out>/table=readings`` and rejected lines,
-    with their raw text and reason, in ``<out>/table=quarantine``.  The
-    write replaces the folder, so a rerun on the same input leaves the same
-    tables.  Returns the readings table.
+    with their raw text and reason, in ``<out>/table=quarantine``.  Each run
+    writes a new folder (the write fails rather than add to an existing
+    one), so a rerun on the same input gives the same tables and never
+    duplicates rows.  Returns the readings table.
     """
     out = output_dir(spark, "sensor_feed_ingest", out_dir)
     parsed = with_parsed(read_table(spark, data_dir, "sensor_feed"))
@@ -45,7 +46,7 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "line_id", "file_name", "line_no", "id", "ts", "vc",
         F.when(~ok, F.col("value")).alias("value"), "reason",
         F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("table"),
-    ).write.mode("overwrite").partitionBy("table").parquet(out)
+    ).write.mode("errorifexists").partitionBy("table").parquet(out)
     return spark.read.parquet(f"{out}/table=readings").select(
         "line_id", "file_name", "line_no", "id", "ts", "vc")
 

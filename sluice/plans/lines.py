@@ -22,7 +22,7 @@ def number_lines_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = read_table(spark, data_dir, "number_lines").select(
         "line_id", "value", strict_int("value").alias("n"))
     parsed.where(F.col("n").isNull()).select("line_id", "value").write.mode(
-        "overwrite").parquet(f"{out}/rejects")
+        "errorifexists").parquet(f"{out}/rejects")
     return parsed
 
 

@@ -20,7 +20,7 @@ def sensor_table_distinct(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The table without repeated rows, written as the table's new contents."""
     out = output_dir(spark, "sensor_table_distinct", out_dir)
     rows = read_table(spark, data_dir, "sensor_rows").distinct()
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -40,7 +40,7 @@ def word_count_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Total occurrences of every word over all lines, written as a counts table."""
     out = output_dir(spark, "word_count_batch", out_dir)
     counts = word_counts(_lines(spark, data_dir))
-    counts.write.mode("overwrite").parquet(out)
+    counts.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -50,7 +50,9 @@ def batch_outputs(outputs: dict[str, Callable[[DataFrame], DataFrame]], out_dir:
     ``<out>/<name>/batch_id=<id>``; ``text`` map a name to a projection with a
     ``value`` column written as text under ``<out>/<name>/batch_id=<id>``.
     The batch is persisted while its outputs are written and released after.
-    Overwriting per batch id makes a replayed batch idempotent.
+    A batch's folder belongs to that batch of this query alone: when Spark
+    replays a batch after a failure, its folder is written again in full
+    (overwrite), so the output holds each batch exactly once.
     """
     text = text or {}
 

@@ -93,8 +93,8 @@ def test_sensor_table_user_writer(spark, data_root, scratch):
 
 def test_ingest_quarantines_every_reject(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
-    readings = feed.sensor_feed_ingest(spark, data_dir, out_dir=scratch)
-    rejects = feed.quarantine_of(spark, scratch)
+    readings = feed.sensor_feed_ingest(spark, data_dir, out_dir=f"{scratch}/ingest")
+    rejects = feed.quarantine_of(spark, f"{scratch}/ingest")
     total = spark.read.parquet(os.path.join(data_dir, "sensor_feed.parquet")).count()
     assert readings.count() + rejects.count() == total
     assert_matches_sql(rejects.select("line_id", "value", "reason"), feed_sql.FEED_REJECTS_SQL,

@@ -169,7 +169,7 @@ def test_store_jobs_deliver_through_clients(spark, data_root, scratch):
 def test_snapshot_merge_is_repeatable(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     a = sorted(stores.kv_snapshot_upsert(spark, data_dir, out_dir=f"{scratch}/a").collect())
-    b = sorted(stores.kv_snapshot_upsert(spark, data_dir, out_dir=f"{scratch}/a").collect())
+    b = sorted(stores.kv_snapshot_upsert(spark, data_dir, out_dir=f"{scratch}/b").collect())
     assert a == b
     snap_keys = {r.key for r in spark.read.parquet(f"{data_dir}/kv_snapshot.parquet").collect()}
     feed_keys = {r.key for r in stores.kv_snapshot_changed_keys(spark, data_dir).collect()}
