@@ -226,3 +226,47 @@ def start_fan_out(lines: DataFrame, out_dir: str, checkpoint: str, m: int = 2, n
             upstream.unpersist()
 
     return _start(lines, checkpoint, available_now, batch_fn=run)
+
+
+# ---- key-value store snapshots ---------------------------------------------------------
+
+def start_latest_store(lines: DataFrame, out_dir: str, checkpoint: str,
+                       reduce: Callable[[DataFrame], DataFrame], keys: list[str],
+                       deliver: Callable[[DataFrame], None] | None = None,
+                       available_now: bool = False) -> StreamingQuery:
+    """Keep a key-value store's state from a stream: the latest value per key.
+
+    Per micro-batch, ``reduce`` turns the batch into one row per key (its
+    latest value); ``deliver``, if given, sends those rows to an external
+    store; and the rows are merged into the previous snapshot version,
+    written as ``<out>/store/v=<batch id>``.  Version ``n`` depends only on
+    version ``n-1`` and batch ``n``, so a replayed batch writes the same
+    version again, and the store never sees a value older than one it holds.
+    """
+    store = f"{out_dir}/store"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = reduce(batch).persist()
+        try:
+            if deliver is not None:
+                deliver(latest)
+            if batch_id > 0:
+                previous = spark.read.parquet(f"{store}/v={batch_id - 1}")
+                merged = previous.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
+            else:
+                merged = latest
+            # This batch's version belongs to this query alone; a replay rewrites it whole.
+            merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
+        finally:
+            latest.unpersist()
+
+    return _start(lines, checkpoint, available_now, batch_fn=run)
+
+
+def read_store(spark, out_dir: str, query: StreamingQuery) -> DataFrame:
+    """The snapshot version written by the last batch of a finished store query."""
+    progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    if not progress:
+        raise RuntimeError("the store query processed no rows")
+    return spark.read.parquet(f"{out_dir}/store/v={progress[-1]['batchId']}")

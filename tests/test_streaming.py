@@ -135,3 +135,51 @@ def test_text_file_word_counts_stream(spark, scratch):
     assert [(r.word, r.cnt) for r in got] == [
         ("red", 1), ("apple", 1), ("red", 2), ("pear", 1), ("red", 3), ("plum", 1), ("", 1),
         ("red", 4), ("", 2), ("grape", 1), ("green", 1), ("pear", 2), ("red", 5)]
+
+
+def test_latest_store_across_batches_and_restart(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from sluice.functions.readings import reading_json
+    from sluice.operators.readings import valid_readings
+    from sluice.sinks.kv import latest_row_per_key
+    from sluice.streaming.jobs import read_store, start_latest_store
+
+    data_dir = os.path.join(data_root, "odd")
+    feed_pd = pd.read_parquet(os.path.join(data_dir, "sensor_feed.parquet")).sort_values("line_id")
+    land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
+    parts = cuts(len(feed_pd), 6)
+
+    def reduce(batch):
+        latest = latest_row_per_key(valid_readings(batch, keep=["line_id"]), "id", "line_id",
+                                    ["ts", "vc"])
+        return latest.select(F.col("id").alias("key"), reading_json().alias("value"))
+
+    reader = spark.readStream.schema(SCHEMAS["sensor_feed"]).option("maxFilesPerTrigger", "1")
+    stage(feed_pd, land, parts[:2])
+    start_latest_store(reader.parquet(land), out, ck, reduce, ["key"],
+                       available_now=True).awaitTermination()
+    stage(feed_pd, land, parts[2:], start=2)
+    q = start_latest_store(reader.parquet(land), out, ck, reduce, ["key"], available_now=True)
+    q.awaitTermination()
+    got = read_store(spark, out, q).toPandas()
+    want = reduce(spark.read.parquet(os.path.join(data_dir, "sensor_feed.parquet"))).toPandas()
+    assert_same_rows(got, want)
+
+
+def test_stream_ingest_restart_is_exactly_once(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
+    feed_pd = pd.read_parquet(os.path.join(data_dir, "sensor_feed.parquet")).sort_values("line_id")
+    land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
+    parts = cuts(len(feed_pd), 4)
+    reader = spark.readStream.schema(SCHEMAS["sensor_feed"]).option("maxFilesPerTrigger", "1")
+    stage(feed_pd, land, parts[:2])
+    jobs.start_ingest(reader.parquet(land), out, ck, available_now=True).awaitTermination()
+    stage(feed_pd, land, parts[2:], start=2)
+    jobs.start_ingest(reader.parquet(land), out, ck, available_now=True).awaitTermination()
+    readings = spark.read.parquet(f"{out}/readings").drop("batch_id").toPandas()
+    rejects = spark.read.parquet(f"{out}/quarantine").drop("batch_id").toPandas()
+    assert not readings["line_id"].duplicated().any()
+    assert len(readings) + len(rejects) == len(feed_pd)
+    want = feed.sensor_feed_ingest(spark, data_dir, out_dir=f"{scratch}/batch").toPandas()
+    assert_same_rows(readings, want)
