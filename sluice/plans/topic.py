@@ -98,14 +98,16 @@ def topic_retry_duplicates(spark: SparkSession, data_dir: str,
 
 
 def topic_readings_running_max(spark: SparkSession, data_dir: str,
-                               block_days: int = 1) -> DataFrame:
+                               block_seconds: int = 600) -> DataFrame:
     """Running maximum level per sensor over the topic's readings, in arrival order.
 
     Like the feed's running maximum, ``ts`` stays that of the sensor's first
-    reading.  Blocks are days of producer time.
+    reading.  The order starts with producer time, so blocks are spans of
+    ``block_seconds`` of it: the most one task scans is one sensor's
+    records within one span.
     """
     r = topic_readings(_records(spark, data_dir)).where(F.col("reason").isNull())
-    block = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / F.lit(86400 * block_days))
+    block = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / F.lit(block_seconds))
     out = running(r, ["id"], TOPIC_ORDER,
                   {"first_ts": RunningFirst("ts"), "max_vc": RunningMax("vc")}, block=block)
     return out.select("partition", "offset", "id", F.col("first_ts").alias("ts"),
