@@ -25,6 +25,7 @@ from sluice.operators.words import (
 from sluice.plans.common import output_dir
 from sluice.sinks.files import write_labelled_text
 from sluice.sources.tables import read_table
+from sluice.sources.text import read_text_lines
 
 # Lines per block when running counts are split by arrival order: the hottest
 # word's occurrences within this many lines are the most one task sorts.
@@ -44,6 +45,18 @@ def word_count_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(out)
 
 
+def word_count_text_files(spark: SparkSession, path: str, out_dir: str | None = None,
+                          ) -> DataFrame:
+    """Total occurrences of every word in the text files under ``path``, written as a table.
+
+    The files are read line by line (lines end at ``\n``) and split between
+    tasks; the counts are combined per task before the shuffle.
+    """
+    out = output_dir(spark, "word_count_text_files", out_dir)
+    word_counts(read_text_lines(spark, path)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every word within each landing file."""
     return word_counts(_lines(spark, data_dir), by=["file_name"])

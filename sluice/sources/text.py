@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Lines of the text files under ``path`` as ``value string``, plus the file.
 
-    ``file_name`` comes from Spark's file metadata column, so a job can tell
-    which landing file a line came from without reading anything twice.
+    Lines end at ``line_sep`` only, so a carriage return before it stays
+    part of the line.  ``file_name`` comes from Spark's file metadata column,
+    so a job can tell which landing file a line came from without reading
+    anything twice.  Large files are split between tasks at line boundaries.
     """
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_name"))
+    return (spark.read.option("lineSep", line_sep).text(path)
+            .select("value", F.col("_metadata.file_path").alias("file_name")))
 
 
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
