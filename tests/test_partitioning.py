@@ -6,7 +6,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sluice.operators.partitioning import (
-    partition_by_key,
     partition_random,
     partition_rescale,
     partition_round_robin,
@@ -14,10 +13,6 @@ from sluice.operators.partitioning import (
 from sluice.plans import redistribute
 
 
-def rows_of(df):
-    return sorted(df.select("line_id", "value").collect())
-
-
 def test_key_partitioning_keeps_equal_values_together(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     df = redistribute.lines_partition_by_key(spark, data_dir, n=4)
