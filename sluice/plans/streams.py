@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans.common import output_dir
-from sluice.sources.tables import read_table_stream
+from sluice.sources.tables import DEFAULT_FILES_PER_TRIGGER, read_table_stream
 from sluice.streaming import jobs
 from sluice.streaming.folds import CountFold
 
@@ -37,7 +37,7 @@ def _read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sensor_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream landed feed files into the readings table, quarantining rejects."""
     out, ck = _dirs(spark, "sensor_feed_stream_ingest", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
@@ -46,7 +46,7 @@ def sensor_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def readings_running_sum_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running level sum per sensor over the feed stream, appended to a table."""
     out, ck = _dirs(spark, "readings_running_sum_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
@@ -55,7 +55,7 @@ def readings_running_sum_stream(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def readings_running_reduce_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Feed read once as a stream, folded per sensor (first ts, level sum), every step printed."""
     out, ck = _dirs(spark, "readings_running_reduce_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
@@ -64,7 +64,7 @@ def readings_running_reduce_stream(spark: SparkSession, data_dir: str, out_dir:
 
 
 def readings_max_fan_out_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running max, max-by earliest and max-by latest per sensor from one parse and one state."""
     out, ck = _dirs(spark, "readings_max_fan_out_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
@@ -81,21 +81,21 @@ def _word_counts(spark: SparkSession, data_dir: str, job: str, out_dir: str | No
 
 
 def word_count_bounded_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Text files read once as a stream: each word's running count at every occurrence."""
     return _word_counts(spark, data_dir, "word_count_bounded_stream", out_dir,
                         max_files_per_trigger)
 
 
 def word_count_unbounded_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """The watched-folder word count, drained once; it resumes from its checkpoint."""
     return _word_counts(spark, data_dir, "word_count_unbounded_stream", out_dir,
                         max_files_per_trigger)
 
 
 def word_count_keyed_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Running word counts from an explicit per-word state function starting at zero."""
     return _word_counts(spark, data_dir, "word_count_keyed_state", out_dir,
                         max_files_per_trigger, fold=CountFold())

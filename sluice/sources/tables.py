@@ -47,9 +47,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+# Files per micro-batch when a stream job does not say.  A backlog is then
+# taken in bounded batches, so the rows of one key in one batch (which
+# per-key stream state holds in one task) stay bounded too.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a stream of its files, with its declared schema."""
+                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                      ) -> DataFrame:
+    """Read one input table as a stream of its files, with its declared schema.
+
+    At most ``max_files_per_trigger`` files go into one micro-batch (``None``
+    for no limit).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

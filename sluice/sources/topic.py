@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group_id_prefix: str,
-               starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
-               ) -> DataFrame:
+               starting_offsets: str = "latest",
+               max_offsets_per_trigger: int | None = 10_000_000) -> DataFrame:
     """Subscribe to ``topic`` from the given offsets; no event-time watermark is set.
 
     Offsets are tracked in the query's checkpoint, so a restarted query
     resumes where it stopped; ``group_id_prefix`` names the consumer group.
+    A backlog is read in micro-batches of at most ``max_offsets_per_trigger``
+    records.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
