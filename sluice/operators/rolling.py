@@ -140,10 +140,12 @@ class RunningFirst(RunningAgg):
         return F.first(self._s()).over(w)
 
     def total(self):
-        return F.min_by(self._s(), F.col(_ORD))
+        # The bare value keeps a fixed-width buffer (hash aggregation) when the
+        # value and the order are numeric; it is wrapped after aggregating.
+        return F.min_by(_as_col(self.value), F.col(_ORD))
 
     def carry(self, total, w_prev):
-        return F.first(total).over(w_prev)
+        return F.first(F.struct(total.alias("v"))).over(w_prev)
 
     def combine(self, carried, local):
         return F.coalesce(carried, local)["v"]
@@ -239,7 +241,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Ru
     base_cols = df.columns
     blk = block if block is not None else F.floor(F.col(order[0]) / F.lit(block_rows))
     d, pkeys = _partition_keys(df, keys)
-    d = d.withColumn(_BLK, blk.cast("bigint")).withColumn(_ORD, F.struct(*[F.col(o) for o in order]))
+    # The order as one value: the column itself when there is one, so that
+    # min_by/max_by on a numeric order keep fixed-width buffers.
+    ord_value = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
+    d = d.withColumn(_BLK, blk.cast("bigint")).withColumn(_ORD, ord_value)
 
     ordered = Window.partitionBy(*pkeys, _BLK).orderBy(*[F.col(o) for o in order])
     w_incl = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
