@@ -25,7 +25,7 @@ from sluice.plans.streams import drain
 from sluice.sinks.files import task_prefix
 from sluice.sinks.kv import latest_per_key
 from sluice.sources.tables import read_table, read_table_stream
-from sluice.sources.topic import decoded_value
+from sluice.sources.topic import decoded_value, read_topic
 from sluice.streaming.jobs import batch_outputs
 
 # Arrival order of a sensor's records across topic partitions.
@@ -47,15 +47,24 @@ def topic_readings(records: DataFrame) -> DataFrame:
         "partition", "offset", "timestamp", "text", "__r.id", "__r.ts", "__r.vc", "__r.reason")
 
 
+def topic_stream(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None,
+                 topic: str = "sensor", group_id_prefix: str = "sluice") -> DataFrame:
+    """The sensor topic as a stream: a Kafka subscription from the latest offsets
+    when brokers are given, otherwise the records kept in the ``topic_records`` table."""
+    if bootstrap_servers:
+        return read_topic(spark, bootstrap_servers, topic, group_id_prefix)
+    return read_table_stream(spark, data_dir, "topic_records")
+
+
 def topic_value_print(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      label: str = "topic") -> DataFrame:
+                      label: str = "topic", bootstrap_servers: str | None = None) -> DataFrame:
     """Each record's value as text, consumed as a stream and written as labelled lines.
 
     Partition and offset are kept with the value; the stream's offsets are
     checkpointed, so a restart resumes after the last processed record.
     """
     out = output_dir(spark, "topic_value_print", out_dir)
-    rows = read_table_stream(spark, data_dir, "topic_records").select(
+    rows = topic_stream(spark, data_dir, bootstrap_servers).select(
         "partition", "offset", decoded_value().alias("value"))
     fn = batch_outputs({"table": lambda b: b}, out, text={
         "text": lambda b: b.where(F.col("value").isNotNull()).select(
@@ -66,10 +75,15 @@ def topic_value_print(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def topic_readings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          ) -> DataFrame:
-    """Topic values parsed strictly into readings, appended per micro-batch; rejects quarantined."""
+                          bootstrap_servers: str | None = None) -> DataFrame:
+    """Topic values parsed strictly into readings, appended per micro-batch; rejects quarantined.
+
+    Each micro-batch's readings and rejects are written under its batch id,
+    and the consumed offsets are in the checkpoint, so every offset lands
+    exactly once across restarts.
+    """
     out = output_dir(spark, "topic_readings_ingest", out_dir)
-    parsed = topic_readings(read_table_stream(spark, data_dir, "topic_records"))
+    parsed = topic_readings(topic_stream(spark, data_dir, bootstrap_servers))
     ok = F.col("reason").isNull()
     fn = batch_outputs({
         "readings": lambda b: b.where(ok).select("partition", "offset", "timestamp", "id", "ts", "vc"),
