@@ -99,3 +99,22 @@ def test_multi_column_order_and_block_expression(spark):
                 block=F.floor(F.col("line_id") / 2))
     got = sorted((x.line_id, x.pos, x.word, x.cnt) for x in r.collect())
     assert got == [(1, 0, "w", 1), (1, 1, "w", 2), (2, 0, "w", 3), (5, 1, "v", 1), (5, 3, "w", 4)]
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """A key holding 40% of the rows is scanned by several tasks, not one."""
+    rnd = random.Random(5)
+    rows = [(seq, "hot" if rnd.random() < 0.4 else f"k{rnd.randrange(50)}", 0, 1)
+            for seq in range(20000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        r = running(df, ["id"], ["seq"], {"cnt": RunningCount()}, block_rows=1000)
+        tasks = (r.where(F.col("id") == "hot").select(F.spark_partition_id().alias("p"))
+                 .distinct().count())
+        counts = {x.seq: x.cnt for x in r.where(F.col("id") == "hot").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
+    hot_seqs = sorted(s for s, k, _, _ in rows if k == "hot")
+    assert [counts[s] for s in hot_seqs] == list(range(1, len(hot_seqs) + 1))
