@@ -13,6 +13,7 @@ from sluice.operators.rolling import (
     running,
 )
 
+# Readings made up for the test: a tie, a drop, a negative level and a timestamp going back.
 TIE_FIXTURE = [(1, "a", 10, 3), (2, "b", 11, 7), (3, "a", 12, 5), (4, "a", 9, 5),
                (5, "a", 14, 2), (6, "b", 15, -1)]
 SCHEMA = "seq bigint, id string, ts bigint, vc int"

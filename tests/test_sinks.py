@@ -15,6 +15,7 @@ from sluice.sinks.index import deliver_documents, latest_documents
 from sluice.sinks.jdbc import RowInsertWriter, append_jdbc, write_rows
 from sluice.sinks.kv import deliver_hash, deliver_set, latest_per_key
 
+# Readings made up for the test: a tie, a drop, a negative level and a timestamp going back.
 TIE_FIXTURE = [(1, "a", 10, 3), (2, "b", 11, 7), (3, "a", 12, 5), (4, "a", 9, 5),
                (5, "a", 14, 2), (6, "b", 15, -1)]
 
