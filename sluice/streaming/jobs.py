@@ -258,15 +258,18 @@ def start_latest_store(lines: DataFrame, out_dir: str, checkpoint: str,
                 merged = latest
             # This batch's version belongs to this query alone; a replay rewrites it whole.
             merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
+            # Then point readers at it (a hidden folder, not part of the table).
+            spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1) \
+                .write.mode("overwrite").text(f"{store}/_current")
         finally:
             latest.unpersist()
 
     return _start(lines, checkpoint, available_now, batch_fn=run)
 
 
-def read_store(spark, out_dir: str, query: StreamingQuery) -> DataFrame:
-    """The snapshot version written by the last batch of a finished store query."""
-    progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-    if not progress:
-        raise RuntimeError("the store query processed no rows")
-    return spark.read.parquet(f"{out_dir}/store/v={progress[-1]['batchId']}")
+def read_store(spark, out_dir: str, query: StreamingQuery | None = None) -> DataFrame:
+    """The current snapshot version of a store kept by :func:`start_latest_store`."""
+    current = spark.read.text(f"{out_dir}/store/_current").first()
+    if current is None:
+        raise RuntimeError("the store has no version yet")
+    return spark.read.parquet(f"{out_dir}/store/v={current.value}")

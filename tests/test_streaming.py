@@ -183,3 +183,12 @@ def test_stream_ingest_restart_is_exactly_once(spark, data_root, scratch):
     assert len(readings) + len(rejects) == len(feed_pd)
     want = feed.sensor_feed_ingest(spark, data_dir, out_dir=f"{scratch}/batch").toPandas()
     assert_same_rows(readings, want)
+
+
+def test_store_job_rerun_keeps_its_snapshot(spark, data_root, scratch):
+    from sluice.plans import stores
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = sorted(stores.readings_latest_kv_set(spark, data_dir, out_dir=scratch).collect())
+    again = sorted(stores.readings_latest_kv_set(spark, data_dir, out_dir=scratch).collect())
+    assert first == again and len(first) > 0
