@@ -50,3 +50,29 @@ SELECT partition, "offset", prev_offset FROM (
   FROM topic_records WINDOW w AS (PARTITION BY partition ORDER BY "offset"))
 WHERE prev_offset IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv
 """
+
+TOPIC_PARTITION_AUDIT_SQL = """
+WITH r AS (
+  SELECT partition, "offset", key, value,
+         lag("offset") OVER w AS prev_offset, lag(key) OVER w AS pk, lag(value) OVER w AS pv
+  FROM topic_records WINDOW w AS (PARTITION BY partition ORDER BY "offset")
+), t AS (
+  -- Casting the bytes to text writes non-ASCII bytes as backslash-x codes,
+  -- which hold no commas and are never digits only, so a value is valid
+  -- exactly when it is valid after decoding with replacement characters.
+  SELECT *, CASE WHEN value IS NULL THEN NULL
+                 ELSE string_split(rtrim(CAST(value AS VARCHAR), ','), ',') END AS f
+  FROM r
+)
+SELECT partition, CAST(count(*) AS BIGINT) AS n_records, min("offset") AS first_offset,
+       max("offset") AS last_offset,
+       CAST(count(*) FILTER (WHERE key IS NOT NULL) AS BIGINT) AS n_keyed,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS n_null_values,
+       CAST(count(*) FILTER (WHERE len(f) >= 3
+             AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+             AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL)
+            AS BIGINT) AS n_readings,
+       CAST(count(*) FILTER (WHERE prev_offset IS NOT NULL AND key IS NOT DISTINCT FROM pk
+                             AND value IS NOT DISTINCT FROM pv) AS BIGINT) AS n_retries
+FROM t GROUP BY partition
+"""

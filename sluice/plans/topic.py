@@ -132,3 +132,30 @@ def topic_latest_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value store state holding each sensor's latest topic reading as JSON."""
     r = topic_readings(_records(spark, data_dir)).where(F.col("reason").isNull())
     return latest_per_key(r, "id", reading_json(), F.struct(*TOPIC_ORDER))
+
+
+def topic_partition_audit(spark: SparkSession, data_dir: str,
+                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Audit each topic partition: records, offset span, keyed and null values,
+    values that parse as readings, and producer retries.
+
+    Retries are records repeating the key and value of the previous offset
+    (see :func:`topic_retry_duplicates`); everything else is one grouped
+    aggregate per partition, combined per task before the shuffle.
+    """
+    rec = _records(spark, data_dir)
+    parsed = rec.select(
+        "partition", "offset", "key", "value",
+        parse_reading(decoded_value()).getField("reason").alias("reason"))
+    per_partition = parsed.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if(F.col("key").isNotNull()).alias("n_keyed"),
+        F.count_if(F.col("value").isNull()).alias("n_null_values"),
+        F.count_if(F.col("value").isNotNull() & F.col("reason").isNull()).alias("n_readings"))
+    retries = (topic_retry_duplicates(spark, data_dir, block_rows).groupBy("partition")
+               .agg(F.count(F.lit(1)).alias("n_retries")))
+    return per_partition.join(retries, "partition", "left").select(
+        "partition", "n_records", "first_offset", "last_offset", "n_keyed", "n_null_values",
+        "n_readings", F.coalesce(F.col("n_retries"), F.lit(0)).cast("bigint").alias("n_retries"))

@@ -47,6 +47,7 @@ CASES = [
     (stores.kv_snapshot_upsert, stores_sql.KV_SNAPSHOT_UPSERT_SQL),
     (stores.kv_snapshot_changed_keys, stores_sql.KV_SNAPSHOT_CHANGED_SQL),
     (topic.topic_retry_duplicates, stores_sql.TOPIC_RETRY_DUPLICATES_SQL),
+    (topic.topic_partition_audit, stores_sql.TOPIC_PARTITION_AUDIT_SQL),
     (lines.number_lines_parse, lines_sql.NUMBER_PARSE_SQL),
     (lines.even_numbers_filter_print, lines_sql.EVEN_NUMBERS_SQL),
     (lines.connect_strings_numbers, lines_sql.CONNECT_SQL),
