@@ -165,21 +165,41 @@ class RunningMaxBy(RunningAgg):
     order: str
     fields: list[str]
     tie: str = "first"
+    #: The value is a 32-bit (or narrower) integer and the order a 64-bit one:
+    #: block totals then compare one exact number instead of a struct.
+    packed: bool = False
 
     def __post_init__(self):
         if self.tie not in ("first", "last"):
             raise ValueError("tie must be 'first' or 'last'")
 
-    def _s(self) -> Column:
+    def _signed(self) -> Column:
         o = F.col(self.order)
-        signed = -o if self.tie == "first" else o
-        return F.struct(_as_col(self.value).alias("v"), signed.alias("o"),
+        return -o if self.tie == "first" else o
+
+    def _s(self) -> Column:
+        return F.struct(_as_col(self.value).alias("v"), self._signed().alias("o"),
                         *[F.col(f) for f in self.fields])
 
+    def _packed_key(self) -> Column:
+        # (value, signed order) as one exact number: value + 2^31 in the high
+        # bits, signed order + 2^63 in the low 64 bits; below 2^96 < 10^38.
+        dec = "decimal(38,0)"
+        v = _as_col(self.value).cast(dec) + F.lit(str(2 ** 31)).cast(dec)
+        o = self._signed().cast(dec) + F.lit(str(2 ** 63)).cast(dec)
+        return (v * F.lit(str(2 ** 64)).cast(dec) + o).cast(dec)
+
     def local(self, w):
         return F.max(self._s()).over(w)
 
     def total(self):
+        if self.packed:
+            # One max_by per field on a fixed-width key keeps hash aggregation.
+            key = self._packed_key()
+            parts = [F.max_by(_as_col(self.value), key).alias("v"),
+                     F.max_by(self._signed(), key).alias("o")]
+            parts += [F.max_by(F.col(f), key).alias(f) for f in self.fields]
+            return F.struct(*parts)
         return F.max(self._s())
 
     def carry(self, total, w_prev):

@@ -147,7 +147,7 @@ def readings_running_max(spark: SparkSession, data_dir: str,
 
 def _running_max_by(spark: SparkSession, data_dir: str, tie: str, block_rows: int) -> DataFrame:
     r = running(feed_readings(spark, data_dir), ["id"], ["line_id"],
-                {"best": RunningMaxBy("vc", "line_id", ["line_id", "ts"], tie=tie)},
+                {"best": RunningMaxBy("vc", "line_id", ["line_id", "ts"], tie=tie, packed=True)},
                 block_rows=block_rows)
     return r.select("line_id", "id", F.col("best.line_id").alias("src_line_id"),
                     F.col("best.ts").alias("ts"), F.col("best.v").alias("vc"))

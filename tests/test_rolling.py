@@ -119,3 +119,20 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert tasks > 1
     hot_seqs = sorted(s for s, k, _, _ in rows if k == "hot")
     assert [counts[s] for s in hot_seqs] == list(range(1, len(hot_seqs) + 1))
+
+
+def test_packed_max_by_equals_struct_form(spark):
+    rnd = random.Random(9)
+    # Readings made up for the test, with extreme levels and many ties.
+    rows = [(seq, rnd.choice(["a", "b", "c"]), rnd.randrange(-10**12, 10**12),
+             rnd.choice([-2**31, 2**31 - 1, 0, 5, 5, -1])) for seq in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for tie in ("first", "last"):
+        plain = running(df, ["id"], ["seq"], {"b": RunningMaxBy("vc", "seq", ["seq", "ts"], tie=tie)},
+                        block_rows=97)
+        packed = running(df, ["id"], ["seq"],
+                         {"b": RunningMaxBy("vc", "seq", ["seq", "ts"], tie=tie, packed=True)},
+                         block_rows=97)
+        a = sorted((r.seq, tuple(r.b)) for r in plain.collect())
+        b = sorted((r.seq, tuple(r.b)) for r in packed.collect())
+        assert a == b
