@@ -46,37 +46,45 @@ def sensor_feed_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def readings_running_sum_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Running level sum per sensor over the feed stream, appended to a table."""
+                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                                buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
+    """Running level sum per sensor over the feed stream, appended to a table.
+
+    ``buckets`` groups sensors for the per-key state; size it to the number
+    of sensors (thousands of keys per bucket at most).
+    """
     out, ck = _dirs(spark, "readings_running_sum_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
-    drain(jobs.start_running_sum(lines, out, ck, available_now=True))
+    drain(jobs.start_running_sum(lines, out, ck, available_now=True, buckets=buckets))
     return spark.read.parquet(f"{out}/table")
 
 
 def readings_running_reduce_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                                   buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
     """Feed read once as a stream, folded per sensor (first ts, level sum), every step printed."""
     out, ck = _dirs(spark, "readings_running_reduce_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
-    drain(jobs.start_running_reduce(lines, out, ck, available_now=True))
+    drain(jobs.start_running_reduce(lines, out, ck, available_now=True, buckets=buckets))
     return _read_batches(spark, f"{out}/table")
 
 
 def readings_max_fan_out_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                                buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
     """Running max, max-by earliest and max-by latest per sensor from one parse and one state."""
     out, ck = _dirs(spark, "readings_max_fan_out_stream", out_dir)
     lines = read_table_stream(spark, data_dir, "sensor_feed", max_files_per_trigger)
-    drain(jobs.start_max_fan_out(lines, out, ck, available_now=True))
+    drain(jobs.start_max_fan_out(lines, out, ck, available_now=True, buckets=buckets))
     return _read_batches(spark, f"{out}/table")
 
 
 def _word_counts(spark: SparkSession, data_dir: str, job: str, out_dir: str | None,
-                 max_files_per_trigger: int | None, fold=None) -> DataFrame:
+                 max_files_per_trigger: int | None, fold=None,
+                 buckets: int = jobs.DEFAULT_BUCKETS) -> DataFrame:
     out, ck = _dirs(spark, job, out_dir)
     lines = read_table_stream(spark, data_dir, "word_lines", max_files_per_trigger)
-    drain(jobs.start_word_counts(lines, out, ck, available_now=True, fold=fold))
+    drain(jobs.start_word_counts(lines, out, ck, available_now=True, fold=fold, buckets=buckets))
     return _read_batches(spark, f"{out}/table")
 
 
