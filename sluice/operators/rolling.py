@@ -17,9 +17,12 @@ third of the data.  Every aggregate here is associative, so the scan is split:
 
 The largest group any task sorts is one key's rows within one block, which is
 bounded by ``block_rows`` whatever the size of the input or the skew of the
-keys.  Step 2 sees one row per ``(key, block)``.  The block-local window and
-the block totals share one shuffle (the totals reuse the window's
-partitioning) and the join keeps the big side in place.
+keys.  Step 2 sees one row per ``(key, block)``: the block totals are
+aggregated within each partition before their (small) shuffle, and the join
+keeps the big side where the window left it, partitioned by key and block.
+Adaptive execution broadcasts the carried totals only when their measured
+size is small.  The input is read once for the rows and once for the
+totals.
 """
 
 from __future__ import annotations
