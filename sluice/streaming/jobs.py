@@ -84,17 +84,23 @@ def parsed_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = False) -> StreamingQuery:
-    """Append valid readings to ``<out>/readings`` and rejected lines to ``<out>/quarantine``."""
+                 available_now: bool = False,
+                 keep: list[str] | None = None) -> StreamingQuery:
+    """Append valid readings to ``<out>/readings`` and rejected lines to ``<out>/quarantine``.
+
+    ``keep`` names the provenance columns carried to both outputs: by default
+    ``line_id, file_name, line_no`` of the feed table; for raw text files read
+    with :func:`sluice.sources.text.read_numbered_text_stream`, pass
+    ``["file_name", "line_no"]``.
+    """
+    keep = keep or ["line_id", "file_name", "line_no"]
     parsed = parsed_stream(lines)
     valid = F.col("reason").isNull()
     fn = batch_outputs({
-        "readings": lambda b: b.where(valid).select(
-            "line_id", "file_name", "line_no", "id", "ts", "vc"),
-        "quarantine": lambda b: b.where(~valid).select(
-            "line_id", "file_name", "line_no", "value", "reason"),
+        "readings": lambda b: b.where(valid).select(*keep, "id", "ts", "vc"),
+        "quarantine": lambda b: b.where(~valid).select(*keep, "value", "reason"),
     }, out_dir)
-    return _start(parsed, checkpoint, available_now, batch_fn=fn, name=None)
+    return _start(parsed, checkpoint, available_now, batch_fn=fn)
 
 
 def running_readings(lines: DataFrame, fold: Fold, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

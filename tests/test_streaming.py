@@ -192,3 +192,29 @@ def test_store_job_rerun_keeps_its_snapshot(spark, data_root, scratch):
     first = sorted(stores.readings_latest_kv_set(spark, data_dir, out_dir=scratch).collect())
     again = sorted(stores.readings_latest_kv_set(spark, data_dir, out_dir=scratch).collect())
     assert first == again and len(first) > 0
+
+
+def test_ingest_from_landing_text_files(spark, scratch):
+    from sluice.sources.text import read_numbered_text_stream
+
+    # Landing files made up for the test: a header, a bad level, an empty id and a blank line.
+    files = {"feed-000.csv": "id,ts,vc\ns1,1,5\ns2,2,x\n",
+             "feed-001.csv": ",3,7\n\ns1,4,+008\n"}
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    for i, (name, text) in enumerate(sorted(files.items())):
+        with open(os.path.join(land, name), "w") as f:
+            f.write(text)
+        os.utime(os.path.join(land, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    lines = read_numbered_text_stream(spark, land, max_files_per_trigger=1)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_ingest(lines, out, ck, available_now=True,
+                      keep=["file_name", "line_no"]).awaitTermination()
+    readings = spark.read.parquet(f"{out}/readings").drop("batch_id").collect()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.id, r.ts, r.vc) for r in readings)
+    assert got == [("feed-000.csv", 2, "s1", 1, 5), ("feed-001.csv", 1, "", 3, 7),
+                   ("feed-001.csv", 3, "s1", 4, 8)]
+    rejects = spark.read.parquet(f"{out}/quarantine").drop("batch_id").collect()
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in rejects) == [
+        ("feed-000.csv", 1, "bad_ts"), ("feed-000.csv", 3, "bad_vc"),
+        ("feed-001.csv", 2, "missing_field")]
