@@ -87,7 +87,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Words holding at least ``share`` of all tokens, with their counts."""
+    """Heavy-hitter words (at least ``share`` of all tokens) with sketch-estimated counts."""
     return heavy_hitters(_lines(spark, data_dir), share)
 
 
