@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.frames import small_batches
 from sluice.llm.tokens import PieceEncoder, cut_before_words, read_vocabulary, shared_encoder
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -116,7 +117,7 @@ def encode_texts(texts: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [encoder(t.as_py() or "") for t in batch.column(len(kept))]
             offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(found), "<i4"))
@@ -131,7 +132,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str
     """Add the bytes that the token ids stand for; null ids give null."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: word for word, rank in parse_ranks(ranks).items()}
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = batch.column(batch.schema.get_field_index(ids))
             out = [None if x is None else b"".join(map(token.__getitem__, x.values.to_numpy().tolist()))
                    for x in (x if x.is_valid else None for x in lists)]

@@ -13,7 +13,7 @@ import re
 from array import array
 from collections.abc import Callable
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 700_000
 LONGEST_CACHED = 64
 PUNCTUATION = ".,;:!?"
 
