@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 1500
 THRESHOLD = 0.7
 SAMPLE_WORDS = 8
 #: A word is measured so many times in a row: alone, the overhead of a match would hide what it saves.
-REPEATS = 3
+REPEATS = 4
 DICTIONARY_BYTES = 16384
 TELLING_BYTES = 8192
 LEVEL = 12
@@ -162,10 +162,12 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
 
 def fit_on_tables(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Fit on at most sample labelled documents of each kind, chosen by a hash of doc_id."""
-    rows = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    order = F.xxhash64("doc_id")
-    kinds = [rows.where(F.col("toxic") == kind).orderBy(order, "doc_id").limit(sample).collect() for kind in (1, 0)]
-    chosen = [row for kind in kinds for row in kind]
+    labelled = documents.select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id")
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    # Ids are chosen first, so that only the chosen texts move.
+    kinds = [labelled.where(F.col("toxic") == kind).orderBy(*order).limit(sample).collect() for kind in (1, 0)]
+    ids = documents.sparkSession.createDataFrame([row for kind in kinds for row in kind], labelled.schema)
+    chosen = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").orderBy(*order).collect()
     return fit([row["text"] or "" for row in chosen], np.array([row["toxic"] for row in chosen], int))
 
 
