@@ -52,6 +52,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # per-key stream state holds in one task) stay bounded too.
 DEFAULT_FILES_PER_TRIGGER = 64
 
+# Files that land late may carry an old time of change (copies keep theirs).
+# Spark would skip those more than a week older than the newest file.
+ANY_FILE_AGE = "36500d"
+
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
@@ -61,7 +65,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     At most ``max_files_per_trigger`` files go into one micro-batch (``None``
     for no limit).
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_stream_path(folder, name))

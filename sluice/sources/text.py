@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.tables import ANY_FILE_AGE
+
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """Lines of the text files under ``path`` as ``value string``, plus the file.
@@ -26,7 +28,7 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     resumes after a stop without re-reading or skipping files.  Use
     ``trigger(availableNow=True)`` to read what is there once and stop.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select("value", F.col("_metadata.file_path").alias("file_name"))
@@ -54,7 +56,8 @@ def read_numbered_text_stream(spark: SparkSession, path: str,
     number.  Landing files must fit in a task's memory; a feed of large files
     should carry a sequence field instead.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("maxFileAge", ANY_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(path).select("value", F.col("_metadata.file_path").alias("file_name"))

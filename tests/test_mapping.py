@@ -53,21 +53,19 @@ def test_table_function_equals_built_in(spark):
 
 
 def test_connect_and_union_keep_everything(spark):
-    s = spark.createDataFrame([(c,) for c in "abcde"], "value string")
-    n = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "value int")
-    got = connect_map(s, lambda d: F.concat(d["value"], F.lit("-")),
-                      n, lambda d: F.concat(d["value"].cast("string"), F.lit("+")))
-    assert sorted(r.value for r in got.collect()) == sorted(
-        ["a-", "b-", "c-", "d-", "e-", "1+", "2+", "3+", "4+"])
-    letters = spark.createDataFrame([(c,) for c in "abcde"], "value string")
-    digits = spark.createDataFrame([(c,) for c in "12345"], "value string")
-    han = spark.createDataFrame([(c,) for c in "水位传感" + "水"], "value string")
-    assert union_all(letters, digits, han).count() == 15
+    s = spark.createDataFrame([("north",), ("south",), ("south",)], "value string")
+    n = spark.createDataFrame([(70,), (-2,)], "value int")
+    got = connect_map(s, lambda d: F.concat(F.lit("gate "), d["value"]),
+                      n, lambda d: F.concat(d["value"].cast("string"), F.lit(" cm")))
+    assert sorted(r.value for r in got.collect()) == ["-2 cm", "70 cm", "gate north", "gate south", "gate south"]
+    feeds = [spark.createDataFrame([(v,) for v in values], "value string")
+             for values in (["q", "q", "r"], ["r"], ["", "naïve"])]
+    assert sorted(r.value for r in union_all(*feeds).collect()) == ["", "naïve", "q", "q", "r", "r"]
 
 
 def test_text_file_word_count(spark, scratch):
     path = os.path.join(scratch, "words.txt")
     with open(path, "w") as f:
-        f.write("red apple\nred pear\nred plum\nred grape\ngreen pear")
+        f.write("Lake  level\n\tup\nlake level lake \n")
     counts = {r.word: r.cnt for r in word_counts(read_text_lines(spark, path)).collect()}
-    assert counts == {"red": 4, "pear": 2, "apple": 1, "plum": 1, "grape": 1, "green": 1}
+    assert counts == {"Lake": 1, "": 1, "level": 2, "\tup": 1, "lake": 2}

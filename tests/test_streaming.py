@@ -117,7 +117,7 @@ def test_folds_match_plain_python():
 
 def test_text_file_word_counts_stream(spark, scratch):
     # Lines made up for the test, with double spaces, a blank line and a line of spaces.
-    texts = ["red apple\nred pear\n", "red plum\n\nred  grape\n", "green pear\n   \nred\n"]
+    texts = ["calm sea\ncalm\n", "\nwind  calm\n", "  \nsea wind calm sea\n"]
     land = os.path.join(scratch, "land")
     os.makedirs(land)
     for i, t in enumerate(texts):
@@ -133,8 +133,8 @@ def test_text_file_word_counts_stream(spark, scratch):
                            order=[("file_name", "string"), ("line_no", "int")]).awaitTermination()
     got = spark.read.parquet(f"{out}/table").orderBy("file_name", "line_no", "pos").collect()
     assert [(r.word, r.cnt) for r in got] == [
-        ("red", 1), ("apple", 1), ("red", 2), ("pear", 1), ("red", 3), ("plum", 1), ("", 1),
-        ("red", 4), ("", 2), ("grape", 1), ("green", 1), ("pear", 2), ("red", 5)]
+        ("calm", 1), ("sea", 1), ("calm", 2), ("", 1), ("wind", 1), ("", 2), ("calm", 3),
+        ("sea", 2), ("wind", 2), ("calm", 4), ("sea", 3)]
 
 
 def test_latest_store_across_batches_and_restart(spark, data_root, scratch):
