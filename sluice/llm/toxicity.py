@@ -36,7 +36,7 @@ DICTIONARY_BYTES = 16384
 TELLING_BYTES = 8192
 LEVEL = 12
 STRONGEST = 8
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 PART_BYTES = 5
 LEAST_SHARE = 0.05
 LEAST_RATIO = 20

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -61,7 +61,8 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     value * base**position are subtracted and shifted back to position 0.
     """
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    np.multiply(values, powers(_BASE, len(values)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(values) + 1)[starts])
 
 
