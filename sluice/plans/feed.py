@@ -47,13 +47,20 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(~ok, F.col("value")).alias("value"), "reason",
         F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("table"),
     ).write.mode("errorifexists").partitionBy("table").parquet(out)
-    return spark.read.parquet(f"{out}/table=readings").select(
+    return _ingested(spark, out, "readings").select(
         "line_id", "file_name", "line_no", "id", "ts", "vc")
 
 
+def _ingested(spark: SparkSession, ingest_dir: str, table: str) -> DataFrame:
+    """One table of an ingest folder; without any line of its kind it is empty."""
+    schema = ("line_id long, file_name string, line_no int, id string, ts long, vc int, "
+              "value string, reason string, `table` string")
+    return spark.read.schema(schema).parquet(ingest_dir).where(F.col("table") == table)
+
+
 def quarantine_of(spark: SparkSession, ingest_dir: str) -> DataFrame:
     """The rejected lines written by :func:`sensor_feed_ingest`."""
-    return spark.read.parquet(f"{ingest_dir}/table=quarantine").select(
+    return _ingested(spark, ingest_dir, "quarantine").select(
         "line_id", "file_name", "line_no", "value", "reason")
 
 

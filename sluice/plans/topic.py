@@ -9,10 +9,13 @@ partition and offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.readings import parse_reading, reading_json
+from sluice.functions.readings import reading_json
+from sluice.operators.readings import with_parsed
 from sluice.operators.rolling import (
     DEFAULT_BLOCK_ROWS,
     PreviousValue,
@@ -23,10 +26,10 @@ from sluice.operators.rolling import (
 from sluice.plans.common import output_dir
 from sluice.plans.streams import drain
 from sluice.sinks.files import task_prefix
-from sluice.sinks.kv import latest_per_key
+from sluice.sinks.kv import KeyValueClient, deliver_set
 from sluice.sources.tables import read_table, read_table_stream
 from sluice.sources.topic import decoded_value, read_topic
-from sluice.streaming.jobs import batch_outputs
+from sluice.streaming.jobs import batch_outputs, read_store, start_latest_store
 
 # Arrival order of a sensor's records across topic partitions.
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
@@ -43,8 +46,7 @@ def topic_readings(records: DataFrame) -> DataFrame:
     """
     r = records.where(F.col("value").isNotNull()).select(
         "partition", "offset", "timestamp", decoded_value().alias("text"))
-    return r.withColumn("__r", parse_reading("text")).select(
-        "partition", "offset", "timestamp", "text", "__r.id", "__r.ts", "__r.vc", "__r.reason")
+    return with_parsed(r, "text")
 
 
 def topic_stream(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None,
@@ -121,17 +123,34 @@ def topic_readings_running_max(spark: SparkSession, data_dir: str,
     records within one span.
     """
     r = topic_readings(_records(spark, data_dir)).where(F.col("reason").isNull())
-    block = F.floor(F.unix_seconds(F.col("timestamp").cast("timestamp")) / F.lit(block_seconds))
+    # From the fields of the time itself: a session's time zone may run backwards in spring or autumn.
+    at = F.col("timestamp")
+    seconds = F.unix_date(F.to_date(at)) * F.lit(86400) + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    block = F.floor(seconds / F.lit(block_seconds))
     out = running(r, ["id"], TOPIC_ORDER,
                   {"first_ts": RunningFirst("ts"), "max_vc": RunningMax("vc")}, block=block)
     return out.select("partition", "offset", "id", F.col("first_ts").alias("ts"),
                       F.col("max_vc").alias("vc"))
 
 
-def topic_latest_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key-value store state holding each sensor's latest topic reading as JSON."""
-    r = topic_readings(_records(spark, data_dir)).where(F.col("reason").isNull())
-    return latest_per_key(r, "id", reading_json(), F.struct(*TOPIC_ORDER))
+def topic_latest_to_kv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       client: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """Stream the topic's readings into a key-value store: each sensor's latest reading as JSON.
+
+    The store is kept below ``out_dir``; ``client`` also sends it to an
+    external one. Returns what the store holds at the end.
+    """
+    out = output_dir(spark, "topic_latest_to_kv", out_dir)
+    latest = {"key": "id", "order": "at", "values": ["ts", "vc"]}
+    readings = (topic_readings(topic_stream(spark, data_dir)).where(F.col("reason").isNull())
+                .select("id", F.struct(*TOPIC_ORDER).alias("at"), "ts", "vc"))
+
+    def render(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("id").alias("key"), reading_json().alias("value"))
+
+    drain(start_latest_store(readings, out, f"{out}/_checkpoint", **latest, available_now=True,
+                             deliver=(lambda rows: deliver_set(render(rows), client)) if client else None))
+    return render(read_store(spark, out, **latest))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str,
@@ -144,9 +163,7 @@ def topic_partition_audit(spark: SparkSession, data_dir: str,
     aggregate per partition, combined per task before the shuffle.
     """
     rec = _records(spark, data_dir)
-    parsed = rec.select(
-        "partition", "offset", "key", "value",
-        parse_reading(decoded_value()).getField("reason").alias("reason"))
+    parsed = with_parsed(rec.select("partition", "offset", "key", "value", decoded_value().alias("text")), "text")
     per_partition = parsed.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("first_offset"),

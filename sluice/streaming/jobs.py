@@ -14,14 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sluice.functions.readings import reading_record_text
 from sluice.operators.readings import with_parsed
 from sluice.operators.words import explode_words
 from sluice.sinks.files import task_prefix
+from sluice.sinks.kv import latest_row_per_key
 from sluice.streaming.folds import CountFold, FirstAndSumFold, Fold, MaxFamilyFold, SumFold
 from sluice.streaming.state import keyed_fold
 
@@ -234,48 +236,52 @@ def start_fan_out(lines: DataFrame, out_dir: str, checkpoint: str, m: int = 2, n
     return _start(lines, checkpoint, available_now, batch_fn=run)
 
 
-# ---- key-value store snapshots ---------------------------------------------------------
+# ---- key-value store -------------------------------------------------------------------
 
-def start_latest_store(lines: DataFrame, out_dir: str, checkpoint: str,
-                       reduce: Callable[[DataFrame], DataFrame], keys: list[str],
-                       deliver: Callable[[DataFrame], None] | None = None,
+# Every so many batches, a store's batch folder holds all keys instead of the changed ones.
+FULL_STORE_EVERY = 50
+
+
+def start_latest_store(rows: DataFrame, out_dir: str, checkpoint: str, key: str, order: str,
+                       values: list[str], deliver: Callable[[DataFrame], None] | None = None,
                        available_now: bool = False) -> StreamingQuery:
-    """Keep a key-value store's state from a stream: the latest value per key.
-
-    Per micro-batch, ``reduce`` turns the batch into one row per key (its
-    latest value); ``deliver``, if given, sends those rows to an external
-    store; and the rows are merged into the previous snapshot version,
-    written as ``<out>/store/v=<batch id>``.  Version ``n`` depends only on
-    version ``n-1`` and batch ``n``, so a replayed batch writes the same
-    version again, and the store never sees a value older than one it holds.
+    """Keep each key's latest row, the one with the largest ``order``, from a stream.
+
+    Every micro-batch appends the latest row of each key it touches as
+    ``<out>/store/batch_id=<id>``, with its ``order``; :func:`read_store`
+    picks the largest per key.  So rows may arrive in any order and in any
+    number of batches, and a replayed batch only rewrites its own folder.
+    ``deliver``, if given, receives the latest rows of the touched keys as
+    the store holds them then, never an older one that arrived late.
     """
     store = f"{out_dir}/store"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = reduce(batch).persist()
-        try:
-            if deliver is not None:
-                deliver(latest)
-            if batch_id > 0:
-                previous = spark.read.parquet(f"{store}/v={batch_id - 1}")
-                merged = previous.join(latest.select(*keys), keys, "left_anti").unionByName(latest)
-            else:
-                merged = latest
-            # This batch's version belongs to this query alone; a replay rewrites it whole.
-            merged.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
-            # Then point readers at it (a hidden folder, not part of the table).
-            spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1) \
-                .write.mode("overwrite").text(f"{store}/_current")
-        finally:
-            latest.unpersist()
-
-    return _start(lines, checkpoint, available_now, batch_fn=run)
-
-
-def read_store(spark, out_dir: str, query: StreamingQuery | None = None) -> DataFrame:
-    """The current snapshot version of a store kept by :func:`start_latest_store`."""
-    current = spark.read.text(f"{out_dir}/store/_current").first()
-    if current is None:
-        raise RuntimeError("the store has no version yet")
-    return spark.read.parquet(f"{out_dir}/store/v={current.value}")
+        latest = latest_row_per_key(batch, key, order, [order, *values])
+        if batch_id and batch_id % FULL_STORE_EVERY == 0:
+            earlier = _changes(spark, store, latest.schema, batch_id - 1)
+            latest = latest_row_per_key(earlier.unionByName(latest), key, order, [order, *values])
+        # This folder belongs to this batch of this query alone; a replay rewrites it whole.
+        latest.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        if deliver is not None:
+            touched = spark.read.schema(latest.schema).parquet(f"{store}/batch_id={batch_id}").select(key)
+            held = _changes(spark, store, latest.schema, batch_id).join(touched, key, "left_semi")
+            deliver(latest_row_per_key(held, key, order, [order, *values]))
+
+    return _start(rows, checkpoint, available_now, batch_fn=run)
+
+
+def _changes(spark: SparkSession, store: str, schema: StructType, last: int) -> DataFrame:
+    """The store's rows up to a batch, from the last folder on that holds all keys."""
+    since = last // FULL_STORE_EVERY * FULL_STORE_EVERY
+    return (spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(store)
+            .where(F.col("batch_id").between(since, last)).drop("batch_id"))
+
+
+def read_store(spark: SparkSession, out_dir: str, key: str, order: str, values: list[str]) -> DataFrame:
+    """The latest row per key of a store kept by :func:`start_latest_store`."""
+    store = spark.read.parquet(f"{out_dir}/store")
+    last = store.agg(F.max("batch_id")).first()[0] or 0
+    changes = _changes(spark, f"{out_dir}/store", store.drop("batch_id").schema, last)
+    return latest_row_per_key(changes, key, order, [order, *values])

@@ -2,12 +2,15 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from sluice.operators.readings import valid_readings
 from sluice.plans import feed, words
-from sluice.sources.tables import SCHEMAS
+from sluice.sources.tables import SCHEMAS, read_table_stream
 from sluice.streaming import jobs
 from sluice.streaming.folds import CountFold, FirstAndSumFold, MaxFamilyFold, SumFold
 
@@ -85,7 +88,8 @@ def test_max_fan_out_stream_with_batch_cuts(spark, data_root, scratch):
 
 def fold_in_two_batches(fold, rows: pd.DataFrame, split: int):
     """Run a fold over two batches, carrying the state between them as the state store would."""
-    saved = pd.DataFrame({n: [] for n, _ in fold.state_fields}, index=pd.Index([], name="key"))
+    saved = pd.DataFrame({n: pd.Series([], dtype="int64") for n, _ in fold.state_fields},
+                         index=pd.Index([], name="key", dtype=object))
     outs = []
     for part in (rows.iloc[:split], rows.iloc[split:]):
         out, state = fold.apply(part.reset_index(drop=True), saved)
@@ -137,34 +141,73 @@ def test_text_file_word_counts_stream(spark, scratch):
         ("sea", 2), ("wind", 2), ("calm", 4), ("sea", 3)]
 
 
-def test_latest_store_across_batches_and_restart(spark, data_root, scratch):
-    from pyspark.sql import functions as F
-
-    from sluice.functions.readings import reading_json
-    from sluice.operators.readings import valid_readings
-    from sluice.sinks.kv import latest_row_per_key
-    from sluice.streaming.jobs import read_store, start_latest_store
-
-    data_dir = os.path.join(data_root, "odd")
-    feed_pd = pd.read_parquet(os.path.join(data_dir, "sensor_feed.parquet")).sort_values("line_id")
-    land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
-    parts = cuts(len(feed_pd), 6)
-
-    def reduce(batch):
-        latest = latest_row_per_key(valid_readings(batch, keep=["line_id"]), "id", "line_id",
-                                    ["ts", "vc"])
-        return latest.select(F.col("id").alias("key"), reading_json().alias("value"))
-
-    reader = spark.readStream.schema(SCHEMAS["sensor_feed"]).option("maxFilesPerTrigger", "1")
-    stage(feed_pd, land, parts[:2])
-    start_latest_store(reader.parquet(land), out, ck, reduce, ["key"],
-                       available_now=True).awaitTermination()
-    stage(feed_pd, land, parts[2:], start=2)
-    q = start_latest_store(reader.parquet(land), out, ck, reduce, ["key"], available_now=True)
-    q.awaitTermination()
-    got = read_store(spark, out, q).toPandas()
-    want = reduce(spark.read.parquet(os.path.join(data_dir, "sensor_feed.parquet"))).toPandas()
-    assert_same_rows(got, want)
+@pytest.mark.parametrize("full_every", [50, 2])
+def test_latest_store_keeps_newest_whatever_lands_last(spark, scratch, monkeypatch, full_every):
+    monkeypatch.setattr(jobs, "FULL_STORE_EVERY", full_every)
+    # Readings made up for the test: files land in this order, older lines among the last ones.
+    files = [[(5, "a,50,5"), (1, "b,10,1")], [(2, "a,20,2")], [(7, "b,70,7"), (3, "c,30,3")],
+             [(6, "b,60,6"), (4, "a,40,4"), (9, "c,bad,9")]]
+    rows = pd.DataFrame([{"line_id": i, "file_name": "f", "line_no": 1, "value": v} for f in files for i, v in f])
+    rows["line_no"] = rows["line_no"].astype("int32")
+    edges = [0, 2, 3, 5, 8]
+    land, out, ck = f"{scratch}/sensor_feed.parquet", f"{scratch}/out", f"{scratch}/ck"
+    latest = {"key": "id", "order": "line_id", "values": ["ts", "vc"]}
+    sent = []
+
+    def run():
+        lines = read_table_stream(spark, scratch, "sensor_feed", max_files_per_trigger=1)
+        jobs.start_latest_store(valid_readings(lines, keep=["line_id"]), out, ck, **latest, available_now=True,
+                                deliver=lambda d: sent.append({r.id: r.ts for r in d.collect()})).awaitTermination()
+
+    parts = list(zip(edges, edges[1:]))
+    stage(rows, land, parts[:2])
+    run()
+    stage(rows, land, parts[2:], start=2)
+    # The last file keeps a time of change from long before the others.
+    os.utime(f"{land}/part-0003.parquet", (1_500_000_000, 1_500_000_000))
+    run()
+    got = {(r.id, r.line_id, r.ts, r.vc) for r in jobs.read_store(spark, out, **latest).collect()}
+    assert got == {("a", 5, 50, 5), ("b", 7, 70, 7), ("c", 3, 30, 3)}
+    held = {}
+    for batch in sent:
+        assert all(ts >= held.get(k, 0) for k, ts in batch.items())
+        held.update(batch)
+    assert held == {"a": 50, "b": 70, "c": 30}
+
+
+def test_folds_keep_64_bit_integers_exact():
+    # Readings made up for the test, with times over the whole range of 64-bit integers.
+    rng = np.random.default_rng(5)
+    n = 60
+    rows = pd.DataFrame({"line_id": np.arange(n) + 2**60 + 1, "key": rng.choice(list("abc"), n),
+                         "ts": rng.integers(-2**63, 2**63 - 1, n), "vc": rng.integers(-3, 4, n).astype("int32"),
+                         "big": rng.integers(2**53, 2**55, n)})
+    want, state = [], {}
+    for line, key, ts, vc, big in rows.itertuples(index=False):
+        s = state.setdefault(key, {"first": ts, "sum": 0, "max": vc, "f": (line, ts), "l": (line, ts)})
+        s["sum"] += big
+        if vc > s["max"]:
+            s["f"] = (line, ts)
+        if vc >= s["max"]:
+            s["l"], s["max"] = (line, ts), vc
+        want.append((s["first"], s["sum"], s["max"], *s["f"], *s["l"]))
+    for split in (0, 1, 17, 59, 60):
+        top = fold_in_two_batches(MaxFamilyFold(), rows, split)
+        total = fold_in_two_batches(SumFold("big", "s"), rows, split)
+        first = fold_in_two_batches(FirstAndSumFold(), rows, split)
+        assert first["first_ts"].tolist() == [w[0] for w in want]
+        assert list(zip(top["first_ts"], total["s"], top["max_vc"], top["f_line"], top["f_ts"],
+                        top["l_line"], top["l_ts"])) == want
+
+
+def test_ingest_without_valid_or_without_rejected_lines(spark, scratch):
+    # Lines made up for the test.
+    for name, value, valid in (("bad", "no reading", 0), ("good", "a,1,2", 1)):
+        rows = pd.DataFrame({"line_id": [1], "file_name": ["f"], "line_no": [1], "value": [value]})
+        stage(rows.astype({"line_no": "int32"}), f"{scratch}/{name}/sensor_feed.parquet", [(0, 1)])
+        got = feed.sensor_feed_ingest(spark, f"{scratch}/{name}", out_dir=f"{scratch}/{name}/out")
+        assert got.count() == valid
+        assert feed.quarantine_of(spark, f"{scratch}/{name}/out").count() == 1 - valid
 
 
 def test_stream_ingest_restart_is_exactly_once(spark, data_root, scratch):

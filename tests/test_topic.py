@@ -1,10 +1,13 @@
 """Topic jobs: decoding, parsing, retries and estimates."""
 
+import json
 import os
+from datetime import datetime
 
 import pandas as pd
 
 from sluice.plans import feed, topic, words
+from sluice.sources.tables import SCHEMAS
 
 
 def test_value_decoding_matches_python(spark, data_root):
@@ -24,13 +27,32 @@ def test_topic_ingest_and_latest(spark, data_root):
     assert len(ingested) <= raw["value"].notna().sum()
     assert not ingested.duplicated(["partition", "offset"]).any()
     latest = topic.topic_latest_to_kv(spark, data_dir).toPandas()
-    assert set(latest["key"]) == set(ingested["id"])
+    newest = ingested.sort_values(["timestamp", "partition", "offset"]).groupby("id").last()
+    assert set(latest["key"]) == set(newest.index)
+    for key, value in zip(latest["key"], latest["value"]):
+        stored = json.loads(value)
+        assert (stored["id"], stored["ts"], stored["vc"]) == (key, newest.ts[key], newest.vc[key])
     maxes = topic.topic_readings_running_max(spark, data_dir).toPandas()
     assert len(maxes) == len(ingested)
     final = maxes.merge(ingested, on=["partition", "offset", "id"]).groupby("id")["vc_x"].max()
     assert (final == ingested.groupby("id")["vc"].max()).all()
 
 
+def test_running_max_never_falls_across_a_clock_change(spark, scratch):
+    # Records made up for the test, around the hour that New York skips in spring.
+    records = [(0, "2024-03-10 01:55:00", b"g,1,4"), (1, "2024-03-10 02:30:00", b"g,2,9"),
+               (2, "2024-03-10 03:05:00", b"g,3,3"), (3, "2024-03-10 03:40:00", b"g,4,5")]
+    rows = [(b"g", v, "readings", 0, o, datetime.fromisoformat(t), 0) for o, t, v in records]
+    spark.createDataFrame(rows, SCHEMAS["topic_records"]).write.parquet(f"{scratch}/topic_records.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = topic.topic_readings_running_max(spark, scratch).orderBy("offset").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.offset, r.ts, r.vc) for r in got] == [(0, 1, 4), (1, 1, 9), (2, 1, 9), (3, 1, 9)]
+
+
 def test_estimates_are_close(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     exact_words = words.word_count_batch(spark, data_dir).count()
