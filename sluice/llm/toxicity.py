@@ -37,9 +37,11 @@ TELLING_BYTES = 8192
 LEVEL = 12
 STRONGEST = 8
 CACHED_WORDS = 100_000
-PART_BYTES = 5
+PART_BYTES = 6
 LEAST_SHARE = 0.05
 LEAST_RATIO = 20
+#: What toxic texts weigh in the calibration; ordinary ones get the rest, since a wrong alarm loses a good text.
+TOXIC_WEIGHT = 0.4
 
 
 def _words(text: str) -> list[bytes]:
@@ -53,16 +55,18 @@ def _samples(words: list[bytes]) -> list[bytes]:
 
 def _parts(word: bytes) -> set[bytes]:
     word = b" %b " % word
-    return {word[i:i + PART_BYTES] for i in range(len(word) - PART_BYTES + 1)}
+    return {word[i:i + PART_BYTES] for i in range(max(1, len(word) - PART_BYTES + 1))}
 
 
 def telling_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
-    """Distinct words of toxic texts that hold a part which few ordinary texts have, the commonest last.
+    """Distinct words of toxic texts that hold a part which ordinary texts seldom have, the commonest last.
 
-    Parts are counted once per text.
+    A part counts for each distinct word of a text, since toxic texts may vary one stem
+    that ordinary texts hold once by chance. It must also stand in several toxic texts.
     """
-    counts = [Counter(p for text in texts for p in set().union(*map(_parts, set(text)))) for texts in (toxic, ordinary)]
-    telling = {part for part, n in counts[0].items() if n >= max(2, LEAST_SHARE * len(toxic))
+    counts = [Counter(p for text in texts for word in set(text) for p in _parts(word)) for texts in (toxic, ordinary)]
+    spread = Counter(p for text in toxic for p in set().union(*map(_parts, set(text))))
+    telling = {part for part, n in counts[0].items() if spread[part] >= max(2, LEAST_SHARE * len(toxic))
                and n * len(ordinary) >= LEAST_RATIO * counts[1][part] * len(toxic)}
     words = Counter(word for text in toxic for word in text if not telling.isdisjoint(_parts(word)))
     return [word for word, _ in reversed(words.most_common())]
@@ -129,9 +133,10 @@ def _with_one(features: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression with both kinds weighted alike, by damped Newton steps."""
+    """Logistic regression with fixed total weights of both kinds, by damped Newton steps."""
     x, weights = _with_one(features), np.zeros(features.shape[1] + 1)
-    importance = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
+    importance = np.where(labels == 1, TOXIC_WEIGHT / max(labels.sum(), 1),
+                          (1 - TOXIC_WEIGHT) / max((1 - labels).sum(), 1))
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (importance * (labels - p)) - 1e-3 * weights
