@@ -78,3 +78,22 @@ def test_readings_task_provenance(spark, data_root, scratch):
     assert before == spark.read.text(f"{scratch}/after").count() == routed.count()
     counts = redistribute.readings_per_task_counts(spark, data_dir)
     assert counts.agg(F.sum("n_rows")).first()[0] == routed.count()
+
+
+def test_redistributed_lines_and_readings_are_whole_and_even(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = sorted(r.line_id for r in redistribute.lines_partition_by_key(spark, data_dir).collect())
+    for job, tolerance in ((redistribute.lines_shuffle, 0.1), (redistribute.lines_rebalance, 0.02)):
+        rows = job(spark, data_dir).collect()
+        assert sorted(r.line_id for r in rows) == ids
+        counts = [sum(r.task == task for r in rows) for task in range(n)]
+        if len(ids) >= 1000 * n:
+            assert all(abs(c * n / len(ids) - 1) <= tolerance for c in counts)
+    rows = redistribute.readings_shuffle_print(spark, data_dir, n=3, out_dir=scratch + "/out").collect()
+    printed = [r.value for r in spark.read.text(scratch + "/out/after").collect()]
+    before = [r.value for r in spark.read.text(scratch + "/out/before").collect()]
+    assert len(rows) == len({r.line_id for r in rows}) == len(printed)
+    # The same records are printed before and after; the later label names the task a row was sent to.
+    assert sorted(p.split("> ", 1)[1] for p in printed) == sorted(b.split("> ", 1)[1] for b in before)
+    assert (sorted(p.split("> ", 1)[0] for p in printed) == sorted(f"after:{r.task + 1}" for r in rows))
