@@ -1,13 +1,15 @@
 """Licence notices in documents, by the sequence of known sentences that they consist of.
 
 Texts are cut into sentences, which are normalised (lower case, letters and digits
-only). Known sentences become identifiers; a rule is an ordered list of
+only), so neither line breaks nor comment signs within a sentence matter. Known sentences become identifiers; a rule is an ordered list of
 identifiers, and a document matches where its known sentences follow one another
 in that order. Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ RULES: dict[str, list[list[str]]] = {
          "associated documentation files (the \"Software\"), to deal in the Software without restriction.",
          "The above copyright notice and this permission notice shall be included in all copies or substantial "
          "portions of the Software."],
+        ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+         "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+         "following conditions:",
+         "The above copyright notice and this permission notice shall be included in all copies or substantial "
+         "portions of the Software."],
     ],
     "GPL-3.0": [
         ["This work is licensed under the GNU General Public License, version 3."],
@@ -32,9 +41,21 @@ RULES: dict[str, list[list[str]]] = {
          "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
          "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     ],
-    "CC-BY-NC-4.0": [["Licensed under CC BY-NC 4.0."]],
-    "CC-BY-4.0": [["Licensed under CC BY 4.0."]],
-    "CC-BY-SA-4.0": [["Licensed under CC BY-SA 4.0."]],
+    "CC-BY-NC-4.0": [
+        ["Licensed under CC BY-NC 4.0."],
+        ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        ["This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."],
+    ],
+    "CC-BY-4.0": [
+        ["Licensed under CC BY 4.0."],
+        ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+        ["This work is licensed under the Creative Commons Attribution 4.0 International License."],
+    ],
+    "CC-BY-SA-4.0": [
+        ["Licensed under CC BY-SA 4.0."],
+        ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+        ["This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
+    ],
     "BSD": [
         ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
          "that the following conditions are met:"],
@@ -47,9 +68,23 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def sentences(text: Column) -> Column:
-    """Sentences of a text: they end at a line feed, or at . ; : ! ? before white space."""
-    return F.split(text, r"(?<=[.;:!?])\s+|\n+")
+def _words(sentence: str) -> list[str]:
+    return re.findall(r"[^\W_]+", sentence.lower())
+
+
+def sentences(text: Column, known: list[str]) -> Column:
+    """Sentences of a text: they end at . ; : ! ? before white space, or at a line without letters and digits.
+
+    A single line feed ends none, unless a known sentence starts or ends there:
+    lines before and after a notice often lack a full stop.
+    """
+    patterns = [r"[^\p{L}\p{N}]+".join(words) for words in sorted(map(_words, known), key=len, reverse=True) if words]
+    if patterns:
+        edge = r"[^\p{L}\p{N}\n]*"
+        text = F.regexp_replace(text, rf"(?dimu)(?:^|(?<=[.;:!?]\s)){edge}(?:{'|'.join(patterns)}){edge}"
+                                      r"(?:$|(?<=[.;:!?])(?=\s))", "\n\n$0\n\n")
+    text = F.regexp_replace(text, r"^[^\p{L}\p{N}]+", "")
+    return F.split(text, r"(?:(?<=[.;:!?])\s|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}]*")
 
 
 def rule_tables(spark: SparkSession, rules: dict[str, list[list[str]]]) -> tuple[DataFrame, DataFrame]:
@@ -72,12 +107,11 @@ def license_notices(documents: DataFrame, rules: dict[str, list[list[str]]] = RU
     notice, null and empty texts give no rows; repeated documents repeat theirs.
     """
     known, ordered = rule_tables(documents.sparkSession, rules)
-    # Few sentences speak of licences: only those are normalised and looked up.
-    cut = documents.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("at", "sentence"))
-    longest = max((len(s) for notices in rules.values() for notice in notices for s in notice), default=0)
-    found = (cut.where(F.length("sentence") <= 2 * longest)
-             .where(F.lower("sentence").rlike("licen|permi|copyright|free software|redistribut"))
-             .withColumn("sentence", normalised(F.col("sentence")))
+    every = [s for notices in rules.values() for notice in notices for s in notice]
+    cut = documents.select("doc_id", F.posexplode(sentences(F.col("text"), every)).alias("at", "sentence"))
+    # Only sentences with the longest word of a known one are normalised and looked up.
+    telling = "|".join(sorted({max(_words(s), key=len, default="") for s in every}))
+    found = (cut.where(F.lower("sentence").rlike(telling)).withColumn("sentence", normalised(F.col("sentence")))
              .join(F.broadcast(known), "sentence").select("doc_id", "at", "sentence_id"))
     starts = F.broadcast(ordered.withColumn("sentence_id", F.element_at("ids", 1)))
     single = found.join(starts, "sentence_id").select("doc_id", "license", "at", "ids")
