@@ -24,9 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest doc_id, of each group with similar five-word shingles."""
-    kept = near_duplicates(docs, shingle=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group with similar five-word shingles.
+
+    It is a row of the smallest doc_id; null ids come last. Rows are told apart by a
+    number of their own, so a repeated or null doc_id neither keeps nor loses a row.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least"))
+            .select("least._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
