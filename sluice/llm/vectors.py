@@ -14,16 +14,10 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.nda
 
 
 def usable_vectors(table: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Rows (id, vector array<double>) without nulls, NaN or infinities.
-
-    Vectors shorter than the longest take no part either: they have no
-    distance to the others.
-    """
+    """Rows (id, vector array<double>) without empty vectors, nulls, NaN or infinities."""
     rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    rows = rows.where("id is not null and size(vector) > 0 and "
+    return rows.where("id is not null and size(vector) > 0 and "
                       "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))")
-    longest = rows.agg(F.max(F.size("vector"))).first()[0]
-    return rows.where(F.size("vector") == F.lit(longest or 0))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -38,16 +32,22 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame, search: Search, k:
                      part_queries: int, score: str, best_first: bool) -> DataFrame:
     """The k best rows of every query: query_id, rank (from 1), vec_id, score of the given type.
 
-    Every part of the queries meets every block of the vectors in a task of its
-    own; each returns at most k rows for a query. Equal scores go to the smaller
+    A query is answered among the vectors of its own length. There, every part of the
+    queries meets every block of the vectors in a task of its own; each returns at most k rows for a query. Equal scores go to the smaller
     vec_id. best_first tells that greater scores are better.
     """
-    blocks = max(1, -(-vectors.count() // block_rows))
-    parts = max(1, -(-queries.count() // part_queries))
+    def counted(frame: DataFrame, rows: int, name: str) -> DataFrame:
+        return frame.groupBy(F.size("vector").alias("size")).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+
+    sizes = F.broadcast(counted(vectors, block_rows, "blocks").join(counted(queries, part_queries, "parts"), "size"))
 
-    def dealt(frame: DataFrame, own: str, n: int, other: str, others: int) -> DataFrame:
-        return (frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+    def dealt(frame: DataFrame, own: str, n: str, other: str, others: str) -> DataFrame:
+        return (frame.withColumn("size", F.size("vector")).join(sizes, "size")
+                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+                # Fresh columns: both sides may come from one table.
+                .select(*[F.col(c).alias(c) for c in ("id", "vector", "size", "block", "part")])
+                .groupBy("size", "block", "part"))
 
     def meet(rows: pa.Table, asked: pa.Table) -> pa.Table:
         found = [[], [], []]
@@ -57,8 +57,8 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame, search: Search, k:
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], kind)})
 
-    found = (dealt(vectors, "block", blocks, "part", parts).groupBy("block", "part")
-             .cogroup(dealt(queries, "part", parts, "block", blocks).groupBy("block", "part"))
+    found = (dealt(vectors, "block", "blocks", "part", "parts")
+             .cogroup(dealt(queries, "part", "parts", "block", "blocks"))
              .applyInArrow(meet, f"query_id long, vec_id long, score {score}"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score") if best_first else F.asc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

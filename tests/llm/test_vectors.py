@@ -11,14 +11,15 @@ def folder(spark, scratch):
     rows = rng.normal(size=(900, 16)) + rng.normal(size=(9, 16)).repeat(100, 0) * 2
     rows[300:600] = rows[300]
     rows = [r.tolist() for r in rows]
-    rows += [None, [], [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] + [0.0] * 15, [1.0, 2.0], [0.0] * 16]
+    rows += [None, [], [float("nan")] * 16, [None] + [1.0] * 15, [float("inf")] + [0.0] * 15, [1.0, 2.0], [0.0] * 16,
+             [1.0] * 17]
     spark.createDataFrame([(i, r, 0) for i, r in enumerate(rows)], "vec_id long, embedding array<double>, block int"
                           ).write.parquet(f"{scratch}/embeddings.parquet")
     return scratch
 
 
 def usable(spark, folder):
-    rows = vectors.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).collect()
+    rows = vectors.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).where("size(vector) = 16").collect()
     return np.array([r.id for r in rows]), np.array([r.vector for r in rows])
 
 
@@ -52,6 +53,15 @@ def test_nearest_embeddings_recall(spark, folder, monkeypatch):
     assert hits >= 0.95 * total
 
 
+def test_each_length_is_searched_for_itself(spark, scratch):
+    """Made-up embeddings of three lengths, one of them with a single row."""
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (100, [1.0] * 3), (101, [2.0] * 3), (200, [1.0] * 4)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{scratch}/embeddings.parquet")
+    assert {tuple(r) for r in bit_sliced.top_products(spark, scratch).collect()} == {
+        (0, 1, 1, 64 * 128), (100, 1, 101, 3 * 64 * 128)}
+    assert {tuple(r)[:3] for r in small_world.nearest_embeddings(spark, scratch).collect()} == {(0, 1, 1), (100, 1, 101)}
+
+
 def test_no_embeddings(spark, scratch):
     spark.createDataFrame([(0, None)], "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
     assert bit_sliced.top_products(spark, scratch).count() == 0
