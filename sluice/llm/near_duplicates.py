@@ -9,9 +9,13 @@ reaches a threshold; a component is everything that links connect.
 2. Documents with equal sets are one class from here on, whatever their number.
 3. Classes that agree in a band of registers meet. In each meeting, pairs whose
    registers are unlikely for the threshold are dropped, by the joint likelihood
-   of the similarity given both set sizes. Very large meetings skip this step.
+   of the similarity given both set sizes. Very large meetings skip this step:
+   all their classes are joined to the least one.
 4. The rest forms groups. Each group's full sets are compared exactly, in blocks
-   of bounded size, and the confirmed links give the components.
+   of bounded size. First each block is compared within itself and with a few
+   representatives of the group, which connects most of a group of near copies.
+   Then the classes outside the group's largest component meet all other blocks.
+   The confirmed links give the components.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ LIKELIHOOD_MARGIN = 12.0
 LARGEST_MEETING = 1000
 BLOCK_CLASSES = 1024
 BLOCK_SHINGLES = 1 << 20
+REPRESENTATIVES = 16
 
 _MULTIPLIERS = mix(powers(0xD1342543DE82EF95, REGISTERS) + np.uint64(7)) | np.uint64(1)
 _SLICE = 1 << 15
@@ -158,21 +163,21 @@ _SET_SCHEMA = "doc_id long, f1 long, f2 long, n_shingles long, value binary"
 
 
 def _candidate_edges(meetings: DataFrame, threshold: float) -> DataFrame:
-    """Edges between the classes of each meeting (band value) that may be similar enough."""
+    """Edges between the classes of each meeting (band value) that may be similar enough.
+
+    A task holds one meeting at a time, so meetings must be small.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs_of_equal_rows(batches, ["band"]):
             ids = group["id"].to_numpy()
-            if len(ids) > LARGEST_MEETING:
-                edges = [(i, 0) for i in range(1, len(ids))]
-            else:
-                registers = np.frombuffer(b"".join(group["value"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                edges = spanning_edges(plausible(registers, group["n_shingles"].to_numpy(), threshold))
+            registers = np.frombuffer(b"".join(group["value"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            edges = spanning_edges(plausible(registers, group["n_shingles"].to_numpy(), threshold))
             if edges:
                 a, b = np.array(edges).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return (meetings.repartition("band").sortWithinPartitions("band")
-            .mapInArrow(run, "a long, b long").distinct())
+            .mapInArrow(run, "a long, b long"))
 
 
 def _confirmed_edges(blocks: DataFrame, percent: int) -> DataFrame:
@@ -190,6 +195,43 @@ def _confirmed_edges(blocks: DataFrame, percent: int) -> DataFrame:
     return blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
+def _in_parts(classes: DataFrame, *keys: str) -> DataFrame:
+    """Deal the classes (id, n_shingles) of each key into parts of bounded size: adds parts and own."""
+    parts = classes.groupBy(*keys).agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    return classes.join(parts, [*keys]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+
+
+def _first_blocks(placed: DataFrame) -> DataFrame:
+    """Every part of a group as a block (root, first, second) with the group's representatives."""
+    chosen = (placed.where("parts > 1").groupBy("root", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(REPRESENTATIVES)))
+              .agg(F.min("id").alias("id")).select("id", F.lit(True).alias("chosen")))
+    return (placed.join(chosen, "id", "left")
+            .withColumn("first", F.explode(F.expr("if(chosen, sequence(0, parts - 1), array(own))")))
+            .select("id", "root", "first", F.col("first").alias("second")))
+
+
+def _open_blocks(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of parts that hold all pairs of a group not both in its largest component.
+
+    Groups of one part, and those that are one component, have none.
+    """
+    known = (placed.where("parts > 1").select("id", "root", "n_shingles")
+             .join(components.select(F.col("node").alias("id"), F.col("root").alias("component")), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    largest = (known.groupBy("root", "component").agg(F.struct(F.count("*"), "component").alias("size"))
+               .groupBy("root").agg(F.max("size").component.alias("largest"), F.count("*").alias("n")).where("n > 1"))
+    dealt = _in_parts(known.join(largest.drop("n"), "root").withColumn("rest", F.expr("component <> largest"))
+                      .select("id", "root", "n_shingles", "rest"), "root", "rest")
+    counts = dealt.groupBy("root").agg(F.max(F.when(F.col("rest"), F.col("parts"))).alias("open"),
+                                       F.max(F.when(~F.col("rest"), F.col("parts"))).alias("closed"))
+    # The parts of the rest come first; each of them meets every other part.
+    return (dealt.join(counts, "root").withColumn("own", F.expr("if(rest, own, open + own)"))
+            .withColumn("other", F.explode(F.expr(
+                "filter(sequence(0, if(rest, open + closed, open) - 1), x -> x <> own)")))
+            .select("id", "root", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document under links of similarity >= percent / 100.
 
@@ -209,24 +251,26 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     bands = members.select("id", F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("value", 1 + k * BAND_REGISTERS, BAND_REGISTERS))
         for k in range(BANDS)])).alias("band"))
-    met = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    meetings = bands.join(met.select("band"), "band").join(members, "id")
-    groups = connected_components(_candidate_edges(meetings, percent / 100))
-
-    sized = (groups.join(members.select(F.col("id").alias("node"), "n_shingles"), "node"))
-    parts = sized.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    placed = (sized.select(F.col("node").alias("id"), "root").join(parts, "root")
-              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))
-    sets = texts.join(placed.select(F.col("id").alias("doc_id")), "doc_id").mapInArrow(
-        _set_rows(shingle, True), _SET_SCHEMA)
-    sets = sets.join(classes.withColumnRenamed("id", "doc_id"), ["f1", "f2", "doc_id"])
-    # A block meets every other block of its group; a single block meets itself.
-    others = F.explode(F.expr("filter(sequence(0, parts - 1), x -> x <> own or parts = 1)"))
-    blocks = (placed.withColumn("other", others)
-              .select("id", "root", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
-              .join(sets.select(F.col("doc_id").alias("id"), "value"), "id"))
-    components = connected_components(_confirmed_edges(blocks, percent))
+    met = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"),
+                                   F.count("*").alias("n")).where("least < most").drop("most")
+    meetings = written(bands.join(met, "band"), "meetings")
+    small = meetings.where(F.col("n") <= LARGEST_MEETING).select("id", "band").join(members, "id")
+    large = meetings.where(F.col("n") > LARGEST_MEETING).where("id <> least").selectExpr("id as a", "least as b")
+    groups = connected_components(_candidate_edges(small, percent / 100).union(large))
+
+    placed = written(_in_parts(groups.select(F.col("node").alias("id"), "root")
+                               .join(members.select("id", "n_shingles"), "id"), "root"), "placed_classes")
+
+    def confirmed(blocks: DataFrame) -> DataFrame:
+        sets = texts.join(blocks.select(F.col("id").alias("doc_id")).distinct(), "doc_id").mapInArrow(
+            _set_rows(shingle, True), _SET_SCHEMA)
+        sets = sets.join(classes.withColumnRenamed("id", "doc_id"), ["f1", "f2", "doc_id"])
+        return _confirmed_edges(blocks.join(sets.select(F.col("doc_id").alias("id"), "value"), "id"), percent)
+
+    components = connected_components(confirmed(_first_blocks(placed)))
+    still_open = written(_open_blocks(placed, components), "open_blocks")
+    if not still_open.isEmpty():
+        components = connected_components(confirmed(still_open).union(components.toDF("a", "b")))
 
     found = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "f1", "f2", F.coalesce("root", "id").alias("component_id"))

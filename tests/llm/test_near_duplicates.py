@@ -55,6 +55,28 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert got == brute_force(texts, 3, 85)
 
 
+def test_a_large_group_is_neither_gathered_nor_compared_in_all_pairs(spark, monkeypatch):
+    """Made-up copies of one text, each with a word of its own, and a chain that leads away from them."""
+    base = [f"w{i}" for i in range(200)]
+    texts = {i: " ".join([*base[:i], f"x{i}", *base[i + 1:]]) for i in range(120)}
+    texts |= {200 + i: " ".join([f"y{j}" for j in range(6 * i)] + base[6 * i:]) for i in range(1, 12)}
+    want = brute_force(texts, 3, 85)
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
+    monkeypatch.setattr(near_duplicates, "REPRESENTATIVES", 2)
+    monkeypatch.setattr(near_duplicates, "LARGEST_MEETING", 20)
+    gathered, compared = [], []
+    candidates, confirmed = near_duplicates._candidate_edges, near_duplicates._confirmed_edges
+    monkeypatch.setattr(near_duplicates, "_candidate_edges", lambda meetings, threshold: gathered.append(
+        meetings.groupBy("band").count().agg({"count": "max"}).first()[0]) or candidates(meetings, threshold))
+    monkeypatch.setattr(near_duplicates, "_confirmed_edges", lambda blocks, percent: compared.append(
+        blocks.count()) or confirmed(blocks, percent))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(frame, 3, 85).collect()}
+    assert got == want
+    assert (gathered[0] or 0) <= 20
+    assert sum(compared) < 5 * len(texts)  # all pairs of blocks would take about 12 copies of each
+
+
 def test_components_of_a_long_path_and_no_edges(spark):
     path = spark.range(0, 300).selectExpr("id as a", "id + 1 as b")
     assert {tuple(r) for r in connected_components(path).collect()} == {(i, 0) for i in range(301)}
