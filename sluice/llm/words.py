@@ -17,8 +17,7 @@ CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -30,10 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     """base**0 .. base**(count-1), modulo 2**64, by doubling."""
     out = np.ones(1, np.uint64)
     while len(out) < count:
@@ -41,29 +37,46 @@ def _powers(base: int, count: int) -> np.ndarray:
     return out[:count]
 
 
-_POWERS: dict[int, np.ndarray] = {}
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes data[start:end] of disjoint spans, in ascending order.
+
+    Every pair of a byte and its place in the span has a random value of its own, and
+    a span's values are added. So different spans agree by chance alone (1 in 2**64),
+    whatever pattern their bytes follow.
+    """
+    sizes = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+    at = place + np.repeat(starts, sizes)
+    sums = np.zeros(len(at) + 1, np.uint64)
+    np.cumsum(mix((place.astype(np.uint64) << np.uint64(8) | data[at]) + _GOLDEN), out=sums[1:])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]])
 
 
-def powers(base: int, count: int) -> np.ndarray:
-    """As _powers, kept for sizes up to one chunk."""
-    have = _POWERS.get(base)
-    if have is None or len(have) < count:
-        have = _powers(base, max(count, CHUNK_BYTES))
-        if count <= 2 * CHUNK_BYTES:
-            _POWERS[base] = have
-    return have[:count]
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash two hashes in their order."""
+    return mix(first * _GOLDEN + second)
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash values[start:end] for every pair of bounds, in time linear in all values.
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash every run of size consecutive values, in log(size) passes.
 
-    Equal runs get equal hashes wherever they stand: prefix sums of
-    value * base**position are subtracted and shifted back to position 0.
+    Hashes of two neighbouring runs are mixed into that of both together.
     """
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.multiply(values, powers(_BASE, len(values)), out=sums[1:])
-    np.cumsum(sums, out=sums)
-    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(values) + 1)[starts])
+    runs, width, out, done = values, 1, None, 0
+    while width <= size:
+        if size & width:
+            rest = runs[done:]
+            out = rest if out is None else pair_hashes(out[:len(rest)], rest)
+            done += width
+        runs = pair_hashes(runs[:-width], runs[width:])
+        width *= 2
+    return out
 
 
 class Words:
@@ -85,15 +98,15 @@ class Words:
         self.starts = np.flatnonzero(first)
         self.ends = np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
-        shown = _LOWER[data] if lower else data
-        self.hashes = run_hashes(_BYTE_VALUES[shown], self.starts, self.ends)
+        shown = lowered(data) if lower else data
+        self.hashes = span_hashes(shown, self.starts, self.ends)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of size words within one text, and the bounds of each text's runs."""
         counts = np.maximum(np.diff(self.bounds) - size + 1, 0)
         bounds = np.concatenate([[0], np.cumsum(counts)])
         starts = np.arange(bounds[-1]) + np.repeat(self.bounds[:-1] - bounds[:-1], counts)
-        return run_hashes(self.hashes, starts, starts + size), bounds
+        return run_hashes(self.hashes, size)[starts], bounds
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
