@@ -9,11 +9,11 @@ subtrees that are built apart from one another:
    frequent for one task.
 3. Every place that starts with a frequent pair sends its suffix, cut where pairs
    stop being frequent and after LONGEST words at the latest. Equal suffixes of a
-   block are one row with a count. Suffixes of a prefix go to one task; those of a
-   prefix beyond the budget are dealt by all their words.
-4. In sorted suffixes each node of a subtree is a run of rows. Its count is the sum
-   of their leaf totals. Nodes cut by the end of a batch or dealt to several tasks
-   are added up afterwards.
+   block are one, with a count. Prefixes are grouped by hash, so that a group fits a
+   task; suffixes of a prefix beyond the budget are dealt to the groups by all their
+   words.
+4. Among a group's sorted suffixes each node of a subtree is a run. Its count is the
+   sum of their leaf totals. Nodes of prefixes that were dealt are added up afterwards.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ TOP = 2000
 #: A phrase is dropped when a longer one that holds it is as frequent, in percent of its own count.
 CONTAINED_PERCENT = 100
 BLOCK_BYTES = 8 << 20
+#: Words of the corpus for each task that counts pairs or builds subtrees.
+GROUP_PLACES = 1 << 21
 #: Places of one prefix that a single task may get.
-PREFIX_BUDGET = 1 << 22
-#: Pairs of all blocks that one task counts.
-BUCKET_PAIRS = 1 << 22
+PREFIX_BUDGET = 1 << 20
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 32]] = True
@@ -46,7 +46,7 @@ _PIECE_END[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = True
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    return values.size.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(blob: bytes, kind: type) -> np.ndarray:
@@ -168,12 +168,10 @@ def _frequent_pairs(min_count: int):
     return run
 
 
-def _send_suffixes(longest: int, budget: int):
-    """Grouped Arrow step: a block and its frequent pairs to its distinct suffixes, with counts."""
-    names = [f"w{i}" for i in range(longest)]
-
+def _send_suffixes(longest: int, budget: int, groups: int):
+    """Grouped Arrow step: a block and its frequent pairs to its distinct suffixes with counts, by group of prefixes."""
     def run(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        columns, part, total, split = [np.zeros(0, np.uint64)] * longest, np.zeros(0, np.uint64), [], []
+        rows: list[dict] = []
         if blocks.num_rows and replies.num_rows:
             row = blocks.to_pylist()[0]
             codes, known = _unpacked(row["codes"], np.int32), _unpacked(row["known"], np.uint64)
@@ -181,11 +179,9 @@ def _send_suffixes(longest: int, budget: int):
             told = np.concatenate([np.frombuffer(h, np.uint64) for h in replies["hashes"].to_pylist()])
             counts = np.concatenate([_unpacked(c, np.int64) for c in replies["counts"].to_pylist()])
             order = np.argsort(told)
-            told, counts = told[order], counts[order]
-            found = np.searchsorted(told, hashes)
-            found[found == len(told)] = 0
-            count = np.where(told[found] == hashes, counts[found], 0) if len(told) else np.zeros(len(hashes), np.int64)
-            places = np.zeros(len(codes) + longest, np.int64)  # count of the pair that starts here
+            count = np.zeros(len(hashes), np.int64)
+            count[np.argsort(hashes)[np.searchsorted(np.sort(hashes), told[order])]] = counts[order]
+            places = np.zeros(len(codes) + longest, np.int64)  # count of the frequent pair that starts here
             places[at] = count[own]
             starts = np.flatnonzero(places)
             padded = np.concatenate([codes, np.zeros(longest, np.int32)])
@@ -196,50 +192,50 @@ def _send_suffixes(longest: int, budget: int):
                 paths[i] = np.where(going, padded[starts + i], 0)
             order = np.lexsort(paths[::-1])
             paths = paths[:, order]
-            new = np.ones(len(order), bool)
-            new[1:] = (paths[:, 1:] != paths[:, :-1]).any(axis=0)
-            first = np.flatnonzero(new)
-            if len(first):
-                total = np.diff(first, append=len(order))
-                split = places[starts[order[first]]] > budget
-                named = np.concatenate([np.zeros(1, np.uint64), known])
-                columns = [named[path[first]] for path in paths]
-                part = pair_hashes(columns[0], columns[1])
-                for column in columns[2:]:
-                    part = np.where(split, pair_hashes(part, column), part)
-        return pa.table([pa.array(c.view(np.int64)) for c in (*columns, part)]
-                        + [pa.array(total, pa.int64()), pa.array(split, pa.bool_())], [*names, "part", "n", "split"])
+            first = np.flatnonzero(np.concatenate([[True], (paths[:, 1:] != paths[:, :-1]).any(axis=0)])[:len(order)])
+            total = np.diff(first, append=len(order)).astype(np.uint32)
+            split = places[starts[order[first]]] > budget
+            paths = np.concatenate([np.zeros(1, np.uint64), known])[paths[:, first]]
+            part = pair_hashes(paths[0], paths[1])
+            for path in paths[2:]:
+                part = np.where(split, pair_hashes(part, path), part)
+            group = (part % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            rows = [{"part": part, "paths": _packed(paths[:, order[a:b]]), "counts": _packed(total[order[a:b]]),
+                     "split": _packed(split[order[a:b]])} for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pa.Table.from_pylist(rows, _SUFFIX_ARROW)
     return run
 
 
+_SUFFIX_SCHEMA = "part int, paths binary, counts binary, split binary"
+_SUFFIX_ARROW = pa.schema([("part", pa.int32()), ("paths", pa.binary()), ("counts", pa.binary()), ("split", pa.binary())])
+
+
 def _count_nodes(longest: int, min_count: int):
-    """Arrow step: sorted suffixes to the nodes of their subtrees, depth 2 and deeper, with counts.
+    """Grouped Arrow step: suffixes to the nodes of their subtrees, depth 2 and deeper, with counts.
 
-    Infrequent nodes are left out unless other batches or tasks may hold more of them.
+    Infrequent nodes are left out unless other tasks may hold more of them.
     """
     names = [f"w{i}" for i in range(longest)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            paths = [batch.column(i).to_numpy() for i in range(longest)]
-            n, split = batch.column(longest).to_numpy(), batch.column(longest + 1).to_numpy(zero_copy_only=False)
-            new = np.zeros(len(n), bool)
-            new[0] = True
-            new[1:] = paths[0][1:] != paths[0][:-1]
-            for depth in range(2, longest + 1):
-                new[1:] |= paths[depth - 1][1:] != paths[depth - 1][:-1]
-                starts = np.flatnonzero(new)
-                totals = np.add.reduceat(n, starts)
-                open_ended = split[starts]
-                open_ended[[0, -1]] = True
-                kept = (paths[depth - 1][starts] != 0) & (open_ended | (totals >= min_count))
-                at = starts[kept]
-                none = np.zeros(len(at), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(p[at] if i < depth else none) for i, p in enumerate(paths)] + [pa.array(totals[kept])],
-                    [*names, "n"])
+    def run(table: pa.Table) -> pa.Table:
+        paths = np.concatenate([_unpacked(p, np.uint64).reshape(longest, -1) for p in table["paths"].to_pylist()], axis=1)
+        n = np.concatenate([_unpacked(c, np.uint32) for c in table["counts"].to_pylist()]).astype(np.int64)
+        split = np.concatenate([_unpacked(c, np.bool_) for c in table["split"].to_pylist()])
+        order = np.lexsort(paths[::-1])
+        paths, n, split = paths[:, order], n[order], split[order]
+        new = np.concatenate([[True], paths[0, 1:] != paths[0, :-1]])
+        found = []
+        for depth in range(2, longest + 1):
+            new[1:] |= paths[depth - 1, 1:] != paths[depth - 1, :-1]
+            starts = np.flatnonzero(new)
+            totals = np.add.reduceat(n, starts)
+            kept = (paths[depth - 1, starts] != 0) & (split[starts] | (totals >= min_count))
+            nodes = paths[:, starts[kept]]
+            nodes[depth:] = 0
+            found.append(np.concatenate([nodes.view(np.int64), totals[None, kept]]))
+        return pa.table([pa.array(c) for c in np.concatenate(found, axis=1)], [*names, "n"])
     return run
 
 
@@ -264,14 +260,13 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, min_count: int =
 
     coded = blocks.select("block", "codes", "known")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    replies = (coded.mapInArrow(_send_pairs(max(partitions, -(-total // BUCKET_PAIRS))), _PAIR_SCHEMA)
+    groups = max(partitions, -(-total // GROUP_PLACES))
+    replies = (coded.mapInArrow(_send_pairs(groups), _PAIR_SCHEMA)
                .groupBy("bucket").applyInArrow(_frequent_pairs(min_count), _PAIR_SCHEMA))
     names = [f"w{i}" for i in range(longest)]
-    path = ", ".join(f"{name} long" for name in names)
-    suffixes = coded.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        _send_suffixes(longest, PREFIX_BUDGET), f"{path}, part long, n long, split boolean")
-    nodes = (suffixes.repartition("part").sortWithinPartitions(*names).select(*names, "n", "split")
-             .mapInArrow(_count_nodes(longest, min_count), f"{path}, n long")
+    nodes = (coded.groupBy("block").cogroup(replies.groupBy("block"))
+             .applyInArrow(_send_suffixes(longest, PREFIX_BUDGET, groups), _SUFFIX_SCHEMA)
+             .groupBy("part").applyInArrow(_count_nodes(longest, min_count), ", ".join(f"{n} long" for n in [*names, "n"]))
              .groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "phrase_nodes")
     named = (nodes.select("node", "n", F.posexplode(F.array(*names)).alias("at", "hash")).where("hash <> 0")
