@@ -156,7 +156,9 @@ def similar_vectors(table: DataFrame, least: float = MIN_COSINE, key: str = "vec
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("size", "node", "n", "vector", "own", F.least("own", "other").alias("first"),
                    F.greatest("own", "other").alias("second")))
-    links = written(met.groupBy("size", "first", "second").applyInArrow(
+    # A fixed number of tasks: the rows are few, but the work on them is not.
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = written(met.repartition(tasks, "size", "first", "second").groupBy("size", "first", "second").applyInArrow(
         _compare_blocks(least), "node long, n_links long, root long"), "vector_links")
 
     components = connected_components(links.selectExpr("node as a", "root as b"))
