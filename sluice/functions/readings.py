@@ -77,3 +77,32 @@ def reading_record_text(id_col: Column | str = "id", ts_col: Column | str = "ts"
         F.lit(", vc="), as_col(vc_col).cast("string"),
         F.lit(")"),
     )
+
+
+def newest_order(ts: Column | str = "ts", vc: Column | str = "vc") -> Column:
+    """One exact number that orders readings by ``ts``, then by ``vc``.
+
+    Being fixed in width, it lets Spark find the newest reading per key by hash aggregation.
+    """
+    return (as_col(ts).cast("decimal(20,0)") * F.lit(2**32).cast("decimal(10,0)")
+            + (as_col(vc).cast("bigint") + F.lit(2**31)).cast("decimal(10,0)")).cast(ORDER_TYPE)
+
+
+ORDER_TYPE = "decimal(32,0)"
+
+
+def ordered_vc(order: Column | str) -> Column:
+    """The level in a number made by :func:`newest_order`."""
+    return (F.pmod(as_col(order), F.lit(2**32).cast("decimal(10,0)")).cast("bigint") - F.lit(2**31)).cast("int")
+
+
+def ordered_ts(order: Column | str) -> Column:
+    """The timestamp in a number made by :func:`newest_order`."""
+    c, step = as_col(order), F.lit(2**32).cast("decimal(10,0)")
+    return ((c - F.pmod(c, step)) / step).cast("decimal(20,0)").cast("bigint")
+
+
+def hour_of(ts: Column | str = "ts") -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC, rounded down, for every 64-bit ``ts``."""
+    c, hour = as_col(ts), F.lit(3_600_000).cast("bigint")
+    return F.call_function("div", c, hour) - F.when(c % hour < 0, 1).otherwise(0)

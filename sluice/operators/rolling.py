@@ -39,6 +39,9 @@ from pyspark.sql import types as T
 # block totals stays small next to the input.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
+# The block of totals that come before every row.
+_BEFORE_ALL = -(2**63)
+
 _BLK = "__blk"
 _ORD = "__ord"
 
@@ -46,6 +49,9 @@ _ORD = "__ord"
 class RunningAgg:
     """An associative running aggregate, split into block-local and carried parts."""
 
+    #: How totals of consecutive parts of the order become one: sum, min, max or first.
+    merge = "max"
+
     def local(self, w: WindowSpec) -> Column:
         raise NotImplementedError
 
@@ -72,6 +78,8 @@ class RunningSum(RunningAgg):
 
     value: Column | str
 
+    merge = "sum"
+
     def _v(self) -> Column:
         return _as_col(self.value)
 
@@ -136,6 +144,8 @@ class RunningFirst(RunningAgg):
 
     value: Column | str
 
+    merge = "first"
+
     def _s(self) -> Column:
         return F.struct(_as_col(self.value).alias("v"))
 
@@ -224,7 +234,7 @@ _ZERO = {
 }
 
 
-def _partition_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+def _partition_keys(df: DataFrame, keys: list[str]) -> tuple[list[Column], list[str]]:
     """Key columns to partition and join on, with nulls made joinable.
 
     A window treats null keys as one group, but an equi-join never matches
@@ -247,27 +257,37 @@ def _partition_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str
         cols.append(F.coalesce(F.col(k), F.lit(zero).cast(fld.dataType)).alias(f"__k{i}"))
         cols.append(F.col(k).isNull().alias(f"__n{i}"))
         out += [f"__k{i}", f"__n{i}"]
-    return df.select("*", *cols), out
+    return cols, out
+
+
+def _order_value(order: list[str]) -> Column:
+    """The order as one value: the column itself when there is one, so that
+    min_by/max_by on a numeric order keep fixed-width buffers."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
+
+
+def key_totals(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, RunningAgg]) -> DataFrame:
+    """The keys with one column per entry of ``aggs``: its total over all rows of the key."""
+    return df.withColumn(_ORD, _order_value(order)).groupBy(*keys).agg(*[a.total().alias(n) for n, a in aggs.items()])
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, RunningAgg],
-            block_rows: int = DEFAULT_BLOCK_ROWS, block: Column | None = None) -> DataFrame:
+            block_rows: int = DEFAULT_BLOCK_ROWS, block: Column | None = None,
+            earlier: DataFrame | None = None) -> DataFrame:
     """Add one column per entry of ``aggs``: its running value per key in ``order``.
 
     ``order`` must be unique within a key.  Blocks are ``floor(order[0] /
     block_rows)`` unless a ``block`` expression is given; a block expression
     must not decrease along the order.  Works for any number of keys and
-    for nullable keys.
+    for nullable keys.  ``earlier`` holds the totals (as :func:`key_totals`
+    gives them) of rows that come before all of ``df``; values go on from there.
     """
     if not aggs:
         return df
     base_cols = df.columns
     blk = block if block is not None else F.floor(F.col(order[0]) / F.lit(block_rows))
-    d, pkeys = _partition_keys(df, keys)
-    # The order as one value: the column itself when there is one, so that
-    # min_by/max_by on a numeric order keep fixed-width buffers.
-    ord_value = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
-    d = d.withColumn(_BLK, blk.cast("bigint")).withColumn(_ORD, ord_value)
+    key_cols, pkeys = _partition_keys(df, keys)
+    d = df.select("*", *key_cols).withColumn(_BLK, blk.cast("bigint")).withColumn(_ORD, _order_value(order))
 
     ordered = Window.partitionBy(*pkeys, _BLK).orderBy(*[F.col(o) for o in order])
     w_incl = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -276,6 +296,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Ru
                         for n, a in aggs.items()])
 
     totals = d.groupBy(*pkeys, _BLK).agg(*[a.total().alias(f"__t_{n}") for n, a in aggs.items()])
+    if earlier is not None:
+        totals = totals.unionByName(earlier.select(
+            *key_cols, F.lit(_BEFORE_ALL).alias(_BLK), *[F.col(n).alias(f"__t_{n}") for n in aggs]))
     w_prev = (Window.partitionBy(*pkeys).orderBy(_BLK)
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = totals.select(*pkeys, _BLK, *[a.carry(F.col(f"__t_{n}"), w_prev).alias(f"__c_{n}")

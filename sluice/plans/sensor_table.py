@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans.common import feed_readings, output_dir
+from sluice.sinks.versions import VersionedTable
 from sluice.sources.tables import read_table
 
 
@@ -17,11 +18,12 @@ def sensor_table_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_table_distinct(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           ) -> DataFrame:
-    """The table without repeated rows, written as the table's new contents."""
+    """The table without repeated rows, published as its new contents.
+
+    Readers of ``VersionedTable(out_dir)`` see the old contents or the new ones, never a part.
+    """
     out = output_dir(spark, "sensor_table_distinct", out_dir)
-    rows = read_table(spark, data_dir, "sensor_rows").distinct()
-    rows.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return VersionedTable(out).publish(read_table(spark, data_dir, "sensor_rows").distinct())
 
 
 def sensor_table_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.readings import reading_json
 from sluice.operators.readings import with_parsed
@@ -27,9 +28,9 @@ from sluice.plans.common import output_dir
 from sluice.plans.streams import drain
 from sluice.sinks.files import task_prefix
 from sluice.sinks.kv import KeyValueClient, deliver_set
-from sluice.sources.tables import read_table, read_table_stream
+from sluice.sources.tables import read_or_empty, read_table, read_table_stream
 from sluice.sources.topic import decoded_value, read_topic
-from sluice.streaming.jobs import batch_outputs, read_store, start_latest_store
+from sluice.streaming.jobs import batch_outputs, read_store, start_batches, start_latest_store
 
 # Arrival order of a sensor's records across topic partitions.
 TOPIC_ORDER = ["timestamp", "partition", "offset"]
@@ -58,42 +59,47 @@ def topic_stream(spark: SparkSession, data_dir: str, bootstrap_servers: str | No
     return read_table_stream(spark, data_dir, "topic_records")
 
 
-def topic_value_print(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      label: str = "topic", bootstrap_servers: str | None = None) -> DataFrame:
-    """Each record's value as text, consumed as a stream and written as labelled lines.
+def start_value_print(records: DataFrame, out_dir: str, checkpoint: str, label: str = "topic",
+                      available_now: bool = False) -> StreamingQuery:
+    """Write each record's value as a labelled line, and with partition and offset to ``<out>/table``.
 
-    Partition and offset are kept with the value; the stream's offsets are
-    checkpointed, so a restart resumes after the last processed record.
+    Runs until it is stopped, or until the records there are have been read. The checkpoint
+    holds the offsets, so a new start goes on after the last record.
     """
-    out = output_dir(spark, "topic_value_print", out_dir)
-    rows = topic_stream(spark, data_dir, bootstrap_servers).select(
-        "partition", "offset", decoded_value().alias("value"))
-    fn = batch_outputs({"table": lambda b: b}, out, text={
+    rows = records.select("partition", "offset", decoded_value().alias("value"))
+    return start_batches(rows, checkpoint, available_now, batch_outputs({"table": lambda b: b}, out_dir, text={
         "text": lambda b: b.where(F.col("value").isNotNull()).select(
-            F.concat(task_prefix(label), F.col("value")).alias("value"))})
-    drain(rows.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
-          .trigger(availableNow=True).foreachBatch(fn).start())
-    return spark.read.parquet(f"{out}/table").drop("batch_id")
+            F.concat(task_prefix(label), F.col("value")).alias("value"))}))
 
 
-def topic_readings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          bootstrap_servers: str | None = None) -> DataFrame:
-    """Topic values parsed strictly into readings, appended per micro-batch; rejects quarantined.
+def start_topic_ingest(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append each record's reading to ``<out>/readings`` and what does not parse to ``<out>/quarantine``.
 
-    Each micro-batch's readings and rejects are written under its batch id,
-    and the consumed offsets are in the checkpoint, so every offset lands
-    exactly once across restarts.
+    Both are written under the batch's number, so every offset lands exactly once across
+    restarts. Runs like :func:`start_value_print`.
     """
-    out = output_dir(spark, "topic_readings_ingest", out_dir)
-    parsed = topic_readings(topic_stream(spark, data_dir, bootstrap_servers))
     ok = F.col("reason").isNull()
-    fn = batch_outputs({
+    return start_batches(topic_readings(records), checkpoint, available_now, batch_outputs({
         "readings": lambda b: b.where(ok).select("partition", "offset", "timestamp", "id", "ts", "vc"),
-        "quarantine": lambda b: b.where(~ok).select("partition", "offset", "text", "reason"),
-    }, out)
-    drain(parsed.writeStream.option("checkpointLocation", f"{out}/_checkpoint")
-          .trigger(availableNow=True).foreachBatch(fn).start())
-    return spark.read.parquet(f"{out}/readings").drop("batch_id")
+        "quarantine": lambda b: b.where(~ok).select("partition", "offset", "text", "reason")}, out_dir))
+
+
+def topic_value_print(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      label: str = "topic", bootstrap_servers: str | None = None) -> DataFrame:
+    """Each record's value as text, with what has arrived so far read once."""
+    out = output_dir(spark, "topic_value_print", out_dir)
+    drain(start_value_print(topic_stream(spark, data_dir, bootstrap_servers), out, f"{out}/_checkpoint", label, True))
+    return read_or_empty(spark, f"{out}/table", "partition int, offset bigint, value string, batch_id bigint").drop("batch_id")
+
+
+def topic_readings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          bootstrap_servers: str | None = None) -> DataFrame:
+    """Topic values parsed strictly into readings, with what has arrived so far read once."""
+    out = output_dir(spark, "topic_readings_ingest", out_dir)
+    drain(start_topic_ingest(topic_stream(spark, data_dir, bootstrap_servers), out, f"{out}/_checkpoint", True))
+    at = "timestamp" if bootstrap_servers else "timestamp_ntz"
+    return read_or_empty(spark, f"{out}/readings", f"partition int, offset bigint, timestamp {at}, id string, "
+                         "ts bigint, vc int, batch_id bigint").drop("batch_id")
 
 
 def topic_retry_duplicates(spark: SparkSession, data_dir: str,

@@ -15,6 +15,7 @@ from sluice.operators.rolling import RunningCount, running
 from sluice.operators.words import (
     approx_distinct_words as _approx_distinct_words,
 )
+from sluice.operators.word_index import read_index, word_lines_index, write_index
 from sluice.operators.words import (
     explode_words,
     heavy_hitters,
@@ -109,3 +110,10 @@ def word_count_running_table(spark: SparkSession, data_dir: str,
                              block_lines: int = WORD_BLOCK_LINES) -> DataFrame:
     """Running word counts over the whole ``word_lines`` table, computed as a batch job."""
     return running_word_counts(_lines(spark, data_dir), block_lines)
+
+
+def word_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the search index of the text lines; ``find_word`` looks one word up in its folder."""
+    out = output_dir(spark, "word_search_index", out_dir)
+    write_index(word_lines_index(read_table(spark, data_dir, "word_lines")), out)
+    return read_index(spark, out)

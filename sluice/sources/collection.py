@@ -49,3 +49,22 @@ def generated_readings_stream(spark: SparkSession, rows_per_batch: int, seed: in
     rate = (spark.readStream.format("rate-micro-batch")
             .option("rowsPerBatch", str(rows_per_batch)).load())
     return rate.select(*_reading_columns(F.col("value"), seed, sensors, levels, start_ms, step_ms))
+
+
+def readings_for_lines(lines: DataFrame, seed: int = 0, partitions: int = 2, sensors: int = 100,
+                       levels: int = 1000) -> DataFrame:
+    """A generated reading for every feed line, made by ``partitions`` parallel tasks.
+
+    Sensor and level are two separate hashes of seed and ``line_id``, so they depend on
+    neither the partitions nor the rows' order; ``ts`` is when the line was received.
+    """
+    def drawn(what: str, choices: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(what), F.lit(seed), F.col("line_id")), F.lit(choices))
+
+    at = F.col("received_at")
+    # Fields of the time itself: the session's time zone has no part in it.
+    minutes = (F.unix_date(F.to_date(at)).cast("bigint") * 24 + F.hour(at)) * 60 + F.minute(at)
+    millis = F.floor(F.extract(F.lit("SECOND"), at) * 1000)
+    return lines.select("line_id", "received_at").repartition(partitions, "line_id").select(
+        "line_id", F.concat(F.lit("sensor"), drawn("id", sensors).cast("string")).alias("id"),
+        (minutes * 60_000 + millis).alias("ts"), drawn("vc", levels).cast("int").alias("vc"))

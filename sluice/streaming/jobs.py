@@ -14,17 +14,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sluice.functions.readings import reading_record_text
 from sluice.operators.readings import with_parsed
+from sluice.operators.rolling import (
+    DEFAULT_BLOCK_ROWS,
+    RunningAgg,
+    RunningCount,
+    RunningFirst,
+    RunningMax,
+    RunningMaxBy,
+    RunningSum,
+    key_totals,
+    running,
+)
 from sluice.operators.words import explode_words
 from sluice.sinks.files import task_prefix
 from sluice.sinks.kv import latest_row_per_key
-from sluice.streaming.folds import CountFold, FirstAndSumFold, Fold, MaxFamilyFold, SumFold
+from sluice.streaming.folds import Fold
+from sluice.streaming.merged import MergedTable
 from sluice.streaming.state import keyed_fold
 
 DEFAULT_BUCKETS = 256
@@ -43,6 +55,12 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool,
     return writer.format("parquet").outputMode("append").start(parquet_path)
 
 
+def start_batches(df: DataFrame, checkpoint: str, available_now: bool,
+                  run: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Start a stream that hands every micro-batch, with its number, to ``run``."""
+    return _start(df, checkpoint, available_now, batch_fn=run)
+
+
 def batch_outputs(outputs: dict[str, Callable[[DataFrame], DataFrame]], out_dir: str,
                   text: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
                   ) -> Callable[[DataFrame, int], None]:
@@ -77,9 +95,6 @@ def _labelled(label: str, text: Callable[[DataFrame], object]) -> Callable[[Data
 
 # ---- readings --------------------------------------------------------------------------
 
-_READING_COLS = [("line_id", "bigint"), ("id", "string"), ("ts", "bigint"), ("vc", "int")]
-
-
 def parsed_stream(lines: DataFrame) -> DataFrame:
     """Parse a stream of feed rows (``line_id``, ``value``, ...) into readings and rejects."""
     return with_parsed(lines)
@@ -105,35 +120,56 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str,
     return _start(parsed, checkpoint, available_now, batch_fn=fn)
 
 
-def running_readings(lines: DataFrame, fold: Fold, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Valid readings with a per-sensor fold applied in ``line_id`` order."""
-    readings = parsed_stream(lines).where(F.col("reason").isNull()).select(
-        *[c for c, _ in _READING_COLS])
-    return keyed_fold(readings, "id", ["line_id"], fold, _READING_COLS, buckets)
+def start_running(rows: DataFrame, key: str, order: list[str], aggs: dict[str, RunningAgg], out_dir: str,
+                  checkpoint: str, project: Callable[[DataFrame], DataFrame], available_now: bool = False,
+                  text: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+                  block_rows: int = DEFAULT_BLOCK_ROWS, block: Column | None = None) -> StreamingQuery:
+    """Running aggregates per key over a stream: one output row per input row.
 
+    Each micro-batch is scanned in blocks of the order, like a table, so a key that holds
+    much of a batch is spread over tasks. What the key's rows of earlier batches add up to
+    is kept in ``<out>/totals`` and carried into the batch. ``project`` gives the columns
+    of ``<out>/table``. Batches must come in the order of their rows.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        totals = key_totals(batch, [key], order, aggs)
+        table = MergedTable(f"{out_dir}/totals", {key: "string"},
+                            {name: (totals.schema[name].dataType.simpleString(), agg.merge) for name, agg in aggs.items()})
+        earlier = table.read(batch.sparkSession, batch_id - 1) if batch_id else None
+        batch.persist()
+        try:
+            rows = project(running(batch, [key], order, aggs, block_rows, block, earlier))
+            batch_outputs({"table": lambda b: b}, out_dir, text)(rows, batch_id)
+            table.add(totals, batch_id)
+        finally:
+            batch.unpersist()
 
-def start_running_sum(lines: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
-                      ) -> StreamingQuery:
+    return start_batches(rows, checkpoint, available_now, run)
+
+
+def _stream_readings(lines: DataFrame) -> DataFrame:
+    return parsed_stream(lines).where(F.col("reason").isNull()).select("line_id", "id", "ts", "vc")
+
+
+def start_running_sum(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False,
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> StreamingQuery:
     """Running level sum per sensor, one row per reading, appended to a Parquet table."""
-    rows = running_readings(lines, SumFold("vc", "sum_vc"), buckets).select(
-        "line_id", "id", "vc", "sum_vc")
-    return _start(rows, checkpoint, available_now, parquet_path=f"{out_dir}/table")
+    return start_running(_stream_readings(lines), "id", ["line_id"], {"sum_vc": RunningSum("vc")}, out_dir, checkpoint,
+                         lambda rows: rows.select("line_id", "id", "vc", "sum_vc"), available_now, block_rows=block_rows)
 
 
-def start_running_reduce(lines: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = True, buckets: int = DEFAULT_BUCKETS,
-                         label: str = "reduce") -> StreamingQuery:
+def start_running_reduce(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                         label: str = "reduce", block_rows: int = DEFAULT_BLOCK_ROWS) -> StreamingQuery:
     """Fold per sensor keeping the first ``ts`` and summing ``vc``; every step printed."""
-    rows = running_readings(lines, FirstAndSumFold(), buckets).select(
-        "line_id", "id", F.col("first_ts").alias("ts"), F.col("sum_vc").alias("vc"))
-    fn = batch_outputs({"table": lambda b: b},
-                       out_dir, text={"text": _labelled(label, lambda b: reading_record_text())})
-    return _start(rows, checkpoint, available_now, batch_fn=fn)
+    aggs = {"first_ts": RunningFirst("ts"), "sum_vc": RunningSum("vc")}
+    return start_running(
+        _stream_readings(lines), "id", ["line_id"], aggs, out_dir, checkpoint,
+        lambda rows: rows.select("line_id", "id", F.col("first_ts").alias("ts"), F.col("sum_vc").alias("vc")),
+        available_now, {"text": _labelled(label, lambda b: reading_record_text())}, block_rows)
 
 
 def max_branches(rows: DataFrame) -> DataFrame:
-    """The three running-maximum outputs of :class:`MaxFamilyFold`, one row per branch."""
+    """The three running-maximum outputs, one row per branch."""
     branch = F.explode(F.array(
         F.struct(F.lit("max").alias("branch"), F.lit(None).cast("bigint").alias("src_line_id"),
                  F.col("first_ts").alias("ts"), F.col("max_vc").alias("vc")),
@@ -145,50 +181,57 @@ def max_branches(rows: DataFrame) -> DataFrame:
         "b.branch", "line_id", "id", "b.src_line_id", "b.ts", "b.vc")
 
 
-def start_max_fan_out(lines: DataFrame, out_dir: str, checkpoint: str,
-                      available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
-                      ) -> StreamingQuery:
-    """Parse once, keep one state per sensor, write the three running-maximum branches.
+def start_max_fan_out(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False,
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> StreamingQuery:
+    """Parse once, keep one set of totals per sensor, write the three running-maximum branches.
 
     Each branch is also written as labelled text under ``<out>/<branch>``.
     """
-    rows = max_branches(running_readings(lines, MaxFamilyFold(), buckets))
+    def holder(tie: str) -> RunningMaxBy:
+        return RunningMaxBy("vc", "line_id", ["ts"], tie, packed=True)
+
+    def project(rows: DataFrame) -> DataFrame:
+        return max_branches(rows.select(
+            "line_id", "id", "first_ts", "max_vc", (-F.col("first.o")).alias("f_line"), F.col("first.ts").alias("f_ts"),
+            F.col("last.o").alias("l_line"), F.col("last.ts").alias("l_ts")))
+
     text = {name: (lambda b, n=name: b.where(F.col("branch") == n).select(
         F.concat(task_prefix(n), reading_record_text()).alias("value")))
         for name in ("max", "maxby_first", "maxby_last")}
-    fn = batch_outputs({"table": lambda b: b}, out_dir, text=text)
-    return _start(rows, checkpoint, available_now, batch_fn=fn)
+    aggs = {"first_ts": RunningFirst("ts"), "max_vc": RunningMax("vc"), "first": holder("first"), "last": holder("last")}
+    return start_running(_stream_readings(lines), "id", ["line_id"], aggs, out_dir, checkpoint, project, available_now,
+                         text, block_rows)
 
 
 # ---- words -----------------------------------------------------------------------------
 
-def running_word_counts_stream(lines: DataFrame, fold: Fold | None = None,
-                               buckets: int = DEFAULT_BUCKETS,
-                               order: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Each token occurrence with its word's count so far, from per-word state.
-
-    ``fold`` is the per-word state function; the default counts from 0.
-    ``order`` names the line-order columns with their types (default
-    ``line_id``); tokens follow them, then their position in the line.
-    """
-    order = order or [("line_id", "bigint")]
-    names = [c for c, _ in order]
-    words = explode_words(lines, keep=names)
-    cols = order + [("pos", "int"), ("word", "string")]
-    return keyed_fold(words, "word", names + ["pos"], fold or CountFold(), cols,
-                      buckets).select(*names, "pos", "word", "cnt")
-
-
 def start_word_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                       available_now: bool = False, buckets: int = DEFAULT_BUCKETS,
                       fold: Fold | None = None, label: str = "words",
-                      order: list[tuple[str, str]] | None = None) -> StreamingQuery:
-    """Running word counts written as text lines ``(word,cnt)`` and as a Parquet table."""
-    rows = running_word_counts_stream(lines, fold, buckets, order)
+                      order: list[tuple[str, str]] | None = None,
+                      block_rows: int = DEFAULT_BLOCK_ROWS, run: int | None = None) -> StreamingQuery:
+    """Running word counts written as text lines ``(word,cnt)`` and as a Parquet table.
+
+    ``order`` names the line-order columns with their types (default ``line_id``);
+    tokens follow them, then their position in the line.  ``fold`` is a per-word
+    state function of the caller's own, run over ``buckets`` of words; without one,
+    counts start at 0.  A common word is spread over tasks by blocks of ``block_rows``
+    lines where the first order column is a number.  ``run``, if given, is kept with
+    every row as the number of the run that wrote it.
+    """
+    mark = [] if run is None else [F.lit(run).alias("run")]
+    order = order or [("line_id", "bigint")]
+    names = [c for c, _ in order] + ["pos"]
+    words = explode_words(lines, keep=names[:-1])
     text = {"text": _labelled(label, lambda b: F.concat(
         F.lit("("), F.col("word"), F.lit(","), F.col("cnt").cast("string"), F.lit(")")))}
-    fn = batch_outputs({"table": lambda b: b}, out_dir, text=text)
-    return _start(rows, checkpoint, available_now, batch_fn=fn)
+    if fold is not None:
+        rows = keyed_fold(words, "word", names, fold, order + [("pos", "int"), ("word", "string")], buckets)
+        return start_batches(rows.select(*names, "word", "cnt", *mark), checkpoint, available_now,
+                             batch_outputs({"table": lambda b: b}, out_dir, text=text))
+    return start_running(words, "word", names, {"cnt": RunningCount()}, out_dir, checkpoint,
+                         lambda rows: rows.select(*names, "word", "cnt", *mark), available_now, text, block_rows,
+                         None if order[0][1] in ("int", "bigint") else F.lit(0))
 
 
 # ---- redistribution --------------------------------------------------------------------
