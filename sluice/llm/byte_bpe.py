@@ -72,10 +72,14 @@ def merge_bytes(text: bytes, ranks: dict[bytes, int]) -> list[int]:
         end[i] = end[gone]
         if end[i] < n:
             previous[end[i]] = i
-        put(gone, _NO_PAIR)
+        if tree[size + gone] != _NO_PAIR:
+            put(gone, _NO_PAIR)
         put(i, pair(i))
-        if previous[i] >= 0:
-            put(previous[i], pair(previous[i]))
+        before = previous[i]
+        if before >= 0:
+            value = pair(before)
+            if tree[size + before] != value:
+                put(before, value)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[text[i:end[i]]])
@@ -88,20 +92,15 @@ def _encoder(lines: bytes, pattern: str) -> PieceEncoder:
         import regex
 
         ranks, matches = parse_ranks(lines), regex.compile(pattern).findall
-        known: dict[str, list[int]] = {}
 
         def encode(piece: str) -> bytes:
-            ids: list[int] = []
-            for match in matches(piece):
-                found = known.get(match)
-                if found is None:
-                    found = merge_bytes(match.encode(), ranks)
-                    if len(match) < 8 and len(known) < 100_000:
-                        known[match] = found
-                ids += found
-            return array("I", ids).tobytes()
-
-        return PieceEncoder(cut_before_words, encode)
+            found = matches(piece)
+            if len(found) > 1:  # such as a word and what follows it, both met elsewhere too
+                return b"".join(map(encoder.piece, found))
+            return array("I", merge_bytes(piece.encode(), ranks) if found else []).tobytes()
+
+        encoder = PieceEncoder(cut_before_words, encode)
+        return encoder
 
     return shared_encoder((hash(lines), pattern), make)
 
@@ -110,10 +109,10 @@ def encode_texts(texts: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN,
                  text: str = "text", ids: str = "ids") -> DataFrame:
     """Replace the text column by its token ids (array<int>); null texts count as empty.
 
-    The other columns are kept. The pattern must start a new match at a space or
+    The other columns are kept, but for one that has the name of the ids. The pattern must start a new match at a space or
     line feed before a word, as byte-level patterns do.
     """
-    kept = [c for c in texts.columns if c != text]
+    kept = [c for c in texts.columns if c not in (text, ids)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks, pattern)
@@ -128,10 +127,20 @@ def encode_texts(texts: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN,
     return texts.select(*kept, text).mapInArrow(encode, schema)
 
 
+_TOKENS: dict[int, dict[int, bytes]] = {}
+
+
+def _tokens(lines: bytes) -> dict[int, bytes]:
+    """Token bytes by rank, kept between the tasks that a worker runs."""
+    if hash(lines) not in _TOKENS:
+        _TOKENS[hash(lines)] = {rank: word for word, rank in parse_ranks(lines).items()}
+    return _TOKENS[hash(lines)]
+
+
 def decode_ids(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for; null ids give null."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: word for word, rank in parse_ranks(ranks).items()}
+        token = _tokens(ranks)
         for batch in small_batches(batches):
             lists = batch.column(batch.schema.get_field_index(ids))
             out = [None if x is None else b"".join(map(token.__getitem__, x.values.to_numpy().tolist()))

@@ -37,6 +37,23 @@ def visit(part: Column) -> Column:
     return shown.otherwise(F.lit(""))
 
 
+def joined_texts(parts: Column) -> Column:
+    """The parts of known type, with text parts that follow one another joined to one.
+
+    A control string could otherwise be split between two texts and pass unescaped.
+    """
+    known = F.filter(parts, lambda p: p["type"].isin("text", *PLACEHOLDERS))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.array(part.withField("text", both))
+        return F.when((last["type"] == "text") & (part["type"] == "text"),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), joined)).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(known, F.array().cast(f"array<{PART}>"), add))
+
+
 def text_parts(text: Column) -> Column:
     """Plain text as a list of one part."""
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).cast("string").alias("ref"),
@@ -58,7 +75,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     head = F.concat(F.lit(START), escaped(F.coalesce("role", F.lit(""))), F.lit("\n"))
     flat = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), head.alias("head"),
-        F.array_join(F.transform(parts, visit), "").alias("content"),
+        F.array_join(F.transform(joined_texts(parts), visit), "").alias("content"),
         F.transform(F.filter(parts, lambda p: p["type"].isin(*PLACEHOLDERS)),
                     lambda p: F.struct(p["type"].alias("kind"), p["ref"].alias("ref"), p["tokens"].alias("tokens")))
         .alias("attachments"))

@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.frames import written
+
 #: Licences by SPDX identifier, each with notices that grant it, as consecutive sentences.
 RULES: dict[str, list[list[str]]] = {
     "Apache-2.0": [
@@ -81,7 +83,9 @@ def sentences(text: Column, known: list[str]) -> Column:
     patterns = [r"[^\p{L}\p{N}]+".join(words) for words in sorted(map(_words, known), key=len, reverse=True) if words]
     if patterns:
         edge = r"[^\p{L}\p{N}\n]*"
-        text = F.regexp_replace(text, rf"(?dimu)(?:^|(?<=[.;:!?]\s)){edge}(?:{'|'.join(patterns)}){edge}"
+        # Bounded and never given back: a long row of dots would take the square of its length.
+        before = r"[^\p{L}\p{N}\n]{0,200}+"
+        text = F.regexp_replace(text, rf"(?dimu)(?:^|(?<=[.;:!?]\s)){before}(?:{'|'.join(patterns)}){edge}"
                                       r"(?:$|(?<=[.;:!?])(?=\s))", "\n\n$0\n\n")
     text = F.regexp_replace(text, r"^[^\p{L}\p{N}]+", "")
     return F.split(text, r"(?:(?<=[.;:!?])\s|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}]*")
@@ -111,8 +115,9 @@ def license_notices(documents: DataFrame, rules: dict[str, list[list[str]]] = RU
     cut = documents.select("doc_id", F.posexplode(sentences(F.col("text"), every)).alias("at", "sentence"))
     # Only sentences with the longest word of a known one are normalised and looked up.
     telling = "|".join(sorted({max(_words(s), key=len, default="") for s in every}))
-    found = (cut.where(F.lower("sentence").rlike(telling)).withColumn("sentence", normalised(F.col("sentence")))
-             .join(F.broadcast(known), "sentence").select("doc_id", "at", "sentence_id"))
+    # Written, as it is used twice: texts are read once.
+    found = written(cut.where(F.lower("sentence").rlike(telling)).withColumn("sentence", normalised(F.col("sentence")))
+                    .join(F.broadcast(known), "sentence").select("doc_id", "at", "sentence_id"), "known_sentences")
     starts = F.broadcast(ordered.withColumn("sentence_id", F.element_at("ids", 1)))
     single = found.join(starts, "sentence_id").select("doc_id", "license", "at", "ids")
     # Every sentence of a rule is looked for at its own distance from the first.

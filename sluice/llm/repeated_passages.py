@@ -27,7 +27,7 @@ from sluice.llm.words import Words, text_chunks
 
 WINDOW = 35
 ANCHOR = 18
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _BLOB_SCHEMA = "bucket int, block int, hashes binary"
 
 
@@ -124,7 +124,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, text: s
     documents = documents.drop("n_words", "n_removed", "kept", "_block")
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
-    plain = [c for c, kind in documents.dtypes if not kind.startswith("map")]
+    plain = [c for c, kind in documents.dtypes if "map<" not in kind]
     blocks = documents.withColumn("_block", F.pmod(F.xxhash64(*plain), F.lit(n)).cast("int"))
 
     def send_anchors(table: pa.Table) -> pa.Table:
@@ -136,28 +136,29 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, text: s
             return _blobs(0, [], n)
         known, sent = np.sort(_joined(repeated)), []
         for *_, windows, _, found in _Texts(table[text], window):
-            sent.append(windows[_members(np.concatenate([a for a, _ in found]), known)])
+            values, counts = np.unique(windows[_members(np.concatenate([a for a, _ in found]), known)], return_counts=True)
+            sent.append(np.repeat(values, np.minimum(counts, 2)))
         return _blobs(table["_block"][0].as_py(), sent, n)
 
     def remove(table: pa.Table, repeated: pa.Table) -> pa.Table:
         known = np.sort(_joined(repeated))
-        n_words, n_removed, kept = [], [], []
+        added = []  # small Arrow arrays: Python strings of a whole block would take several times their size
         for row, words, windows, bounds, _ in _Texts(table[text], window):
             hit = _members(windows, known)
+            n_removed, kept = np.zeros(len(bounds) - 1, np.int64), []
             for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 value = table[text][row + i].as_py()
                 own = value.encode().split() if value else []
-                n_words.append(len(own))
-                n_removed.append(0)
                 if hit[a:b].any():
                     gone = _covered(hit[a:b], len(own), window)
-                    n_removed[-1] = int(gone.sum())
+                    n_removed[i] = gone.sum()
                     own = compress(own, (~gone).tolist())
                 kept.append(b" ".join(own).decode())
+            added.append(pa.record_batch([pa.array(np.diff(words.bounds)), pa.array(n_removed), pa.array(kept, pa.string())],
+                                         ["n_words", "n_removed", "kept"]))
         out = table.drop_columns(["_block"])
-        for name, values, kind in (("n_words", n_words, pa.int64()), ("n_removed", n_removed, pa.int64()),
-                                   ("kept", kept, pa.string())):
-            out = out.append_column(name, pa.array(values, kind))
+        for name, column in zip(added[0].schema.names, pa.Table.from_batches(added).columns):
+            out = out.append_column(name, column)
         return out
 
     def with_repeated(blobs: DataFrame, step: Callable, schema: T.StructType | str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 
 CACHED_PIECES = 700_000
 LONGEST_CACHED = 64
-PUNCTUATION = ".,;:!?"
+PUNCTUATION = string.punctuation
 
 _BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
 _BLANK_RUN = re.compile(r"\s\s")
@@ -141,10 +142,12 @@ def _vocabulary_encoder(vocabulary: bytes) -> PieceEncoder:
     def encode(piece: str) -> bytes:
         word = piece.rstrip(PUNCTUATION)
         letters = word if ends_words else word[word[:1] == " ":]
-        if letters.isalpha() and _is_latin(letters) and (letters.islower() or not ends_words):
-            ids = merge(letters.encode() + b"\xff" if ends_words else word.encode())
-            tail = piece[len(word):]
-            return array("I", ids).tobytes() + (encoder.piece(tail) if tail else b"")
+        # A run of letters, or of digits where they stay together, is one match of the split pattern.
+        if (letters.isalpha() and _is_latin(letters) and (letters.islower() or not ends_words)
+                or letters.isdigit() and letters.isascii() and not ends_words):
+            if len(word) < len(piece):
+                return encoder.piece(word) + encoder.piece(piece[len(word):])
+            return array("I", merge(letters.encode() + b"\xff" if ends_words else word.encode())).tobytes()
         return array("I", whole.encode(piece, add_special_tokens=False).ids).tobytes()
 
     encoder = PieceEncoder(cut_at_blanks if ends_words else cut_before_words, encode)

@@ -50,3 +50,16 @@ def test_wrapped_notices(spark):
 def test_own_rules_need_no_common_words(spark):
     assert found(spark, ["Hello. Do as you\nplease with this. Bye."], rules={"Own": [["Do as you please with this."]]}) == {
         (0, "Own", 1, 1, 1)}
+
+
+def test_long_rows_of_dots_take_no_time(spark):
+    """A made-up table of contents with dot leaders, and an empty table."""
+    import time
+
+    text = ". " * 100_000 + "\nReleased under the MIT License."
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    licenses.license_notices(frame.where("doc_id = 2")).collect()
+    start = time.time()
+    assert [r.license for r in licenses.license_notices(frame).collect()] == ["MIT"]
+    assert time.time() - start < 20
+    assert licenses.license_notices(frame.where("doc_id = 2")).count() == 0

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from sluice.llm import repeated_passages
+from sluice.llm import near_duplicates, repeated_passages
 
 
 def brute_force(rows, window):
@@ -44,3 +44,14 @@ def test_words_removed_equal_brute_force(spark):
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
+
+
+def test_words_that_defeat_polynomial_hashes_stay_apart(spark):
+    """Thue-Morse words collide under any polynomial hash modulo a power of two."""
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    frame = spark.createDataFrame([(1, " ".join([a] * 35)), (2, " ".join([b] * 35))], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_passages.remove_repeated_passages(frame).collect()] == [0, 0]
+    groups = near_duplicates.near_duplicates(frame, 3, 85).collect()
+    assert all(r.kept for r in groups)
