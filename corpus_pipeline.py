@@ -17,10 +17,15 @@ from sluice.llm.repeated_passages import remove_repeated_passages
 from sluice.llm.toxicity import THRESHOLD, fit_on_tables, with_score
 
 
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """The documents as one column row and their text, so that no column of theirs meets one of a stage."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose toxicity, learned from the labels table, stays below the threshold."""
     model = fit_on_tables(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_score(docs, model, score="_toxicity").where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
+    return with_score(_as_rows(docs), model, score="score").where(F.col("score") < THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,21 +34,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     It is a row of the smallest doc_id; null ids come last. Rows are told apart by a
     number of their own, so a repeated or null doc_id neither keeps nor loses a row.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=5, percent=80)
-    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-            .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least"))
-            .select("least._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = written(_as_rows(docs).select("row", F.monotonically_increasing_id().alias("number")), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle=5, percent=80)
+    kept = (rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+            .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("least"))
+            .select("least.number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that stand in several places; texts without any stay exactly as they are."""
-    cut = remove_repeated_passages(docs.withColumnRenamed("text", "_text"), text="_text")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_text"))
-    chars = {"n_chars": F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType))
-             .otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {}
-    return cut.withColumns({"text": text} | chars).select(*docs.columns)
+    cut = F.col("n_removed") > 0
+    new = {"text": F.when(cut, F.col("kept")).otherwise(F.col("row.text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(cut, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return remove_repeated_passages(_as_rows(docs)).select(
+        *[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
