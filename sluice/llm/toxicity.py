@@ -2,12 +2,13 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one on toxic text.
 A window (one word) that the toxic dictionary compresses better than the ordinary one
-speaks for toxicity; a document's score comes from its strongest windows, calibrated
-on labelled documents that trained no dictionary.
+speaks for toxicity; a document's score comes from its strongest windows and from how
+many it has, since long texts hold more by chance. It is calibrated on labelled documents
+that trained no dictionary.
 
-Most of a toxic text is ordinary. The toxic dictionary therefore holds what its
-texts share with ordinary ones as the ordinary dictionary does, byte for byte, and
-before it the words that tell them apart; only those make a difference in length.
+Most of a toxic text is ordinary. The toxic dictionary is therefore trained on those of
+its words that hardly occur in ordinary texts, and what follows is the ordinary dictionary,
+byte for byte; so only words that tell the two apart make a difference in length.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _parts(word: bytes) -> set[bytes]:
 
 
 def telling_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
-    """Distinct words of toxic texts that hold a part which ordinary texts seldom have, the commonest last.
+    """All words of toxic texts that hold a part which ordinary texts seldom have.
 
     A part counts for each distinct word of a text, since toxic texts may vary one stem
     that ordinary texts hold once by chance. It must also stand in several toxic texts.
@@ -68,16 +69,15 @@ def telling_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list
     spread = Counter(p for text in toxic for p in set().union(*map(_parts, set(text))))
     telling = {part for part, n in counts[0].items() if spread[part] >= max(2, LEAST_SHARE * len(toxic))
                and n * len(ordinary) >= LEAST_RATIO * counts[1][part] * len(toxic)}
-    words = Counter(word for text in toxic for word in text if not telling.isdisjoint(_parts(word)))
-    return [word for word, _ in reversed(words.most_common())]
+    return [word for text in toxic for word in text if not telling.isdisjoint(_parts(word))]
 
 
-def _trained(samples: list[bytes]) -> bytes:
-    """A dictionary for short windows; samples too few to train on are its content themselves."""
+def _trained(samples: list[bytes], size: int, segment: int) -> bytes:
+    """A dictionary of segments that many samples share; samples too few to train on are its content themselves."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=32, d=6, level=3).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=segment, d=6, level=3).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[-DICTIONARY_BYTES:]
+        return b"".join(samples)[-size:]
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -113,14 +113,16 @@ class ToxicityModel:
         return saved
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """Per text, the bytes saved on the words where the toxic dictionary saves most."""
+        """Per text, the bytes saved on the words where the toxic dictionary saves most, and the text's length."""
         if not hasattr(self, "_known"):
             self._known: dict[bytes, int] = {}
             self._ordinary, self._toxic = _compressor(self.ordinary), _compressor(self.toxic)
-        out = np.zeros((len(texts), STRONGEST))
+        out = np.zeros((len(texts), STRONGEST + 1))
         for row, text in zip(out, texts):
-            saved = heapq.nlargest(STRONGEST, map(self._saved, _words(text)))
+            words = _words(text)
+            saved = heapq.nlargest(STRONGEST, map(self._saved, words))
             row[:len(saved)] = np.maximum(saved, 0)
+            row[-1] = np.log1p(len(words)) / 4
         return out
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -153,13 +155,13 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     labels = np.asarray(labels)
     if len(set(labels.tolist())) < 2:
         share = labels.mean() if len(labels) else 0.0
-        return ToxicityModel(b"", b"", np.array([0.0] * STRONGEST + [30.0 * (2 * share - 1)]))
+        return ToxicityModel(b"", b"", np.array([0.0] * (STRONGEST + 1) + [30.0 * (2 * share - 1)]))
     training = np.arange(len(texts)) % 3 > 0
     toxic = [_words(t) for t, y, own in zip(texts, labels, training) if own and y]
     ordinary = [_words(t) for t, y, own in zip(texts, labels, training) if own and not y]
-    shared = _trained([w for words in ordinary for w in _samples(words)])
-    telling = b" %b " % b" ".join(telling_words(toxic, ordinary))
-    model = ToxicityModel(telling[-TELLING_BYTES:] + shared, shared, np.zeros(STRONGEST + 1))
+    shared = _trained([w for words in ordinary for w in _samples(words)], DICTIONARY_BYTES, 32)
+    own = _trained([b" %b " % word for word in telling_words(toxic, ordinary)], TELLING_BYTES, 16)
+    model = ToxicityModel(own + shared, shared, np.zeros(STRONGEST + 2))
     held = np.flatnonzero(~training)
     model.weights = _calibrate(model.features([texts[i] for i in held]), labels[held])
     return model
