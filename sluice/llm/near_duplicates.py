@@ -38,7 +38,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: A pair is dropped when some similarity below the threshold is e**12 times as likely.
 LIKELIHOOD_MARGIN = 12.0
 LARGEST_MEETING = 1000
-BLOCK_CLASSES = 1024
+BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 1 << 20
 REPRESENTATIVES = 16
 
@@ -101,20 +101,26 @@ def _differs(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-np.maximum(x, 1e-9) * (BASE - 1) / BASE) / np.log(BASE)
 
 
-def plausible(registers: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def plausible(registers: np.ndarray, sizes: np.ndarray, threshold: float, rows: int = 128) -> np.ndarray:
     """Which pairs of sets may be as similar as threshold, by the joint likelihood of their registers."""
-    n = len(sizes)
-    more = np.array([(row > registers).sum(1) for row in registers])
-    equal = REGISTERS - more - more.T
-    u = sizes[:, None] / (sizes[:, None] + sizes)
+    return np.concatenate([_plausible_rows(registers, sizes, threshold, slice(i, i + rows))
+                           for i in range(0, len(sizes), rows)])
+
+
+def _plausible_rows(registers: np.ndarray, sizes: np.ndarray, threshold: float, rows: slice) -> np.ndarray:
+    """Some rows of the matrix, which bounds what the likelihoods take."""
+    more = np.array([(row > registers).sum(1) for row in registers[rows]])
+    less = np.array([(row < registers).sum(1) for row in registers[rows]])
+    equal = REGISTERS - more - less
+    u = sizes[rows, None] / (sizes[rows, None] + sizes)
     most = np.minimum(u / (1 - u), (1 - u) / u)
 
     def likelihood(similarity: np.ndarray) -> np.ndarray:
         up, down = _differs(u - (1 - u) * similarity), _differs(1 - u - u * similarity)
-        return more * np.log(up) + more.T * np.log(down) + equal * np.log(np.maximum(1 - up - down, 1e-9))
+        return more * np.log(up) + less * np.log(down) + equal * np.log(np.maximum(1 - up - down, 1e-9))
 
     at = likelihood(np.minimum(threshold, most))
-    below = np.full((n, n), -np.inf)
+    below = np.full(u.shape, -np.inf)
     for similarity in np.arange(0.05, threshold, 0.05):
         below = np.maximum(below, likelihood(np.minimum(similarity, most)))
     return (most >= threshold * (1 - 1e-9)) & (below - at < LIKELIHOOD_MARGIN)

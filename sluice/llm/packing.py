@@ -22,6 +22,8 @@ from sluice.session import job_dir
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 RANK_BUCKETS = 64
+#: Pieces of text whose ids a worker keeps. Workers outlive the job, so this memory is not given back.
+KNOWN_PIECES = 300_000
 
 
 class OpenBins:
@@ -111,7 +113,7 @@ def token_pieces(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUEN
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary_encoder(vocabulary)
+        encode = vocabulary_encoder(vocabulary, KNOWN_PIECES)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

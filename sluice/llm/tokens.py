@@ -55,12 +55,12 @@ def _is_latin(text: str) -> bool:
 class PieceEncoder:
     """Id bytes of whole texts: cut(text) gives the pieces, encode(piece) the ids of a new one.
 
-    The store of known pieces is emptied when it holds CACHED_PIECES, and long
+    The store of known pieces is emptied when it holds most of them, and long
     pieces are not stored, so memory stays bounded whatever the vocabulary.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[str], bytes]):
-        self.cut, self.encode = cut, encode
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[str], bytes], most: int = CACHED_PIECES):
+        self.cut, self.encode, self.most = cut, encode, most
         self.known: dict[str, bytes] = {}
 
     def piece(self, piece: str) -> bytes:
@@ -68,7 +68,7 @@ class PieceEncoder:
         if ids is None:
             ids = self.encode(piece)
             if len(piece) <= LONGEST_CACHED:
-                if len(self.known) >= CACHED_PIECES:
+                if len(self.known) >= self.most:
                     self.known.clear()
                 self.known[piece] = ids
         return ids
@@ -107,7 +107,7 @@ def _byte_of_character() -> dict[str, int]:
 _WORD_END = "</w>"
 
 
-def vocabulary_encoder(vocabulary: bytes) -> PieceEncoder:
+def vocabulary_encoder(vocabulary: bytes, most: int = CACHED_PIECES) -> PieceEncoder:
     """An encoder for a BPE vocabulary in the tokenizers library's JSON format.
 
     The library encodes every new piece, except plain Latin words, which are the
@@ -115,10 +115,10 @@ def vocabulary_encoder(vocabulary: bytes) -> PieceEncoder:
     table gives the same ids several times faster. A word-end mark takes part in
     it as a byte that no text holds.
     """
-    return shared_encoder((hash(vocabulary),), lambda: _vocabulary_encoder(vocabulary))
+    return shared_encoder((hash(vocabulary),), lambda: _vocabulary_encoder(vocabulary, most))
 
 
-def _vocabulary_encoder(vocabulary: bytes) -> PieceEncoder:
+def _vocabulary_encoder(vocabulary: bytes, most: int) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     import tiktoken
     from tokenizers import Tokenizer
@@ -150,5 +150,5 @@ def _vocabulary_encoder(vocabulary: bytes) -> PieceEncoder:
             return array("I", merge(letters.encode() + b"\xff" if ends_words else word.encode())).tobytes()
         return array("I", whole.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    encoder = PieceEncoder(cut_at_blanks if ends_words else cut_before_words, encode)
+    encoder = PieceEncoder(cut_at_blanks if ends_words else cut_before_words, encode, most)
     return encoder
