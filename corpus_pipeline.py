@@ -7,7 +7,7 @@ docs; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.frames import written
@@ -18,14 +18,21 @@ from sluice.llm.toxicity import THRESHOLD, fit_on_tables, with_score
 
 
 def _as_rows(docs: DataFrame) -> DataFrame:
-    """The documents as one column row and their text, so that no column of theirs meets one of a stage."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """The documents as their text and one column row with the rest, so that no column of theirs meets one of a stage."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
+def _as_documents(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of docs again, with some of them changed."""
+    held = {c: F.col("row").getField(c) for c in docs.columns} | {"text": F.col("text")} | changed
+    return [held[c].alias(c) for c in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose toxicity, learned from the labels table, stays below the threshold."""
     model = fit_on_tables(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_score(_as_rows(docs), model, score="score").where(F.col("score") < THRESHOLD).select("row.*")
+    return with_score(_as_rows(docs), model, score="score").where(F.col("score") < THRESHOLD).select(
+        *_as_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,22 +41,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     It is a row of the smallest doc_id; null ids come last. Rows are told apart by a
     number of their own, so a repeated or null doc_id neither keeps nor loses a row.
     """
-    rows = written(_as_rows(docs).select("row", F.monotonically_increasing_id().alias("number")), "numbered_documents")
-    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle=5, percent=80)
+    rows = written(_as_rows(docs).select("row", "text", F.monotonically_increasing_id().alias("number")), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle=5, percent=80)
     kept = (rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("least"))
             .select("least.number"))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    return rows.join(kept, "number", "left_semi").select(*_as_documents(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that stand in several places; texts without any stay exactly as they are."""
     cut = F.col("n_removed") > 0
-    new = {"text": F.when(cut, F.col("kept")).otherwise(F.col("row.text"))}
+    changed = {"text": F.when(cut, F.col("kept")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(cut, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-    return remove_repeated_passages(_as_rows(docs)).select(
-        *[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.when(cut, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(
+            F.col("row.n_chars"))
+    return remove_repeated_passages(_as_rows(docs)).select(*_as_documents(docs, **changed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
