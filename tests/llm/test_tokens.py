@@ -1,5 +1,6 @@
 import functools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -44,6 +45,17 @@ def test_segment_tree_merges_like_tiktoken(raw):
     assert byte_bpe.merge_bytes(raw, encoding()._mergeable_ranks) == encoding()._core_bpe.encode_single_piece(raw)
 
 
+def test_matches_merged_together_give_the_ids_of_each_alone():
+    ranks = encoding()._mergeable_ranks
+    pairs = byte_bpe.PairRanks(ranks)
+    chosen = random.Random(3)
+    texts = [bytes(chosen.choices(b" aehinorst\xc3\xa9", k=chosen.randint(1, 16))) for _ in range(2000)]
+    # A text that is a token as a whole never reaches the merges.
+    texts = [t for t in texts if t not in ranks]
+    found = byte_bpe.merge_together(texts, 16, pairs)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [byte_bpe.merge_bytes(t, ranks) for t in texts]
+
+
 def test_encode_decode_round_trip(odd_documents):
     lines = tokens.read_vocabulary(None, "byte_bpe_50k.tiktoken")
     texts = {r._rank: r.text or "" for r in odd_documents.collect()}
