@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.rolling import RunningSum, running
+from sluice.operators.rolling import PreviousValue, RunningCount, RunningSum, running
 
 ALARM_LEVEL = 600
 OUTLIER_FACTOR = 6.0
@@ -42,6 +42,27 @@ def high_water_episodes(readings: DataFrame, alarm: int = ALARM_LEVEL, block_ms:
         .where(F.col("n_levels") > 0).select("id", "start_ts", "end_ts", "n_levels", "peak_vc", "cleared_ts"))
 
 
+def high_water_timeline(readings: DataFrame, alarm: int = ALARM_LEVEL, block_ms: int = BLOCK_MS) -> DataFrame:
+    """How many sensors stood at ``alarm`` or above, as the longest stretches (start_ts, end_ts, n_high).
+
+    A sensor's level, the largest one read at a timestamp, holds until its next one. Each
+    sensor adds its changes; from the sums per timestamp, the network's count runs in blocks
+    of time, so one task sees the changes of one block only.
+    """
+    def block(ts: str) -> Column:
+        return F.call_function("div", F.col(ts), F.lit(block_ms).cast("bigint"))
+
+    levels = readings.groupBy("id", "ts").agg((F.max("vc") >= alarm).cast("bigint").alias("high"))
+    changes = running(levels, ["id"], ["ts"], {"before": PreviousValue("high")}, block=block("ts"))
+    moments = changes.groupBy("ts").agg(F.sum(F.col("high") - F.coalesce("before", F.lit(0))).alias("change"))
+    counted = running(moments, [], ["ts"], {"n_high": RunningSum("change"), "place": RunningCount()}, block=block("ts"))
+    starts = counted.where((F.col("change") != 0) | (F.col("place") == 1)).select(
+        F.col("ts").alias("start_ts"), F.bitwise_not("ts").alias("back"), "n_high")
+    # Read backwards, the stretch before a row is the next one in time.
+    return running(starts, [], ["back"], {"end_ts": PreviousValue("start_ts")}, block=block("back")).select(
+        "start_ts", "end_ts", "n_high")
+
+
 def middle_sums(counts: DataFrame, value: str) -> DataFrame:
     """Rows (id, both): the sum of each id's middle two values, from rows (id, value, n).
 

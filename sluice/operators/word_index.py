@@ -24,6 +24,12 @@ def indexed_form(word: str) -> str:
     return unicodedata.normalize("NFC", word.strip(" \t\r").strip(_ENDS).lower())
 
 
+def composed_words(rows: DataFrame) -> DataFrame:
+    """The rows with their column word composed (NFC); only words beyond ASCII pass through Python."""
+    wide = F.coalesce(F.col("word").rlike(r"[^\x00-\x7F]"), F.lit(False))
+    return rows.where(~wide).union(rows.where(wide).withColumn("word", _composed("word")))
+
+
 def index_words(line: Column) -> Column:
     """Words of a line between white space, in lower case, without punctuation at their ends."""
     bare = F.transform(F.split(F.lower(line), "[ \t\r]+"), lambda w: F.trim(w, F.lit(_ENDS)))

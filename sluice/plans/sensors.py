@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.levels import ALARM_LEVEL, OUTLIER_FACTOR, high_water_episodes, level_outliers
+from sluice.operators.levels import ALARM_LEVEL, OUTLIER_FACTOR, high_water_episodes, high_water_timeline, level_outliers
 from sluice.operators.readings import valid_readings
+from sluice.operators.registry import sensor_register, silence_report
 from sluice.plans.common import feed_readings, output_dir
 from sluice.plans.streams import drain
 from sluice.sinks.requests import FileRequests, stored_documents, stored_values
@@ -55,6 +56,30 @@ def sensor_high_water_episodes(spark: SparkSession, data_dir: str, alarm: int =
     return high_water_episodes(feed_readings(spark, data_dir, keep=[]), alarm)
 
 
+def network_high_water_timeline(spark: SparkSession, data_dir: str, alarm: int = ALARM_LEVEL) -> DataFrame:
+    """How many sensors stood at high water at the same time, at every moment."""
+    return high_water_timeline(feed_readings(spark, data_dir, keep=[]), alarm)
+
+
+def sensor_silence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor of the feed or the store last delivered, and its longest silence."""
+    return silence_report(read_table(spark, data_dir, "sensor_feed"), feed_readings(spark, data_dir, keep=["received_at"]),
+                          read_table(spark, data_dir, "kv_snapshot").select(F.col("key").alias("id")))
+
+
+def sensor_registry_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One register of the sensors that feed, topic, sensor table and store name.
+
+    Published as the current version of a table below ``out_dir``.
+    """
+    records = read_table(spark, data_dir, "topic_records").where("value is not null").select(decoded_value().alias("value"))
+    register = sensor_register({
+        "feed_readings": feed_readings(spark, data_dir, keep=[]), "topic_readings": valid_readings(records),
+        "table_rows": read_table(spark, data_dir, "sensor_rows"),
+        "kv_keys": read_table(spark, data_dir, "kv_snapshot").select(F.col("key").alias("id"))})
+    return VersionedTable(output_dir(spark, "sensor_registry_build", out_dir)).publish(register)
+
+
 def sensor_level_outliers(spark: SparkSession, data_dir: str, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """Readings far outside their sensor's usual range, such as error codes sent as levels."""
     return level_outliers(feed_readings(spark, data_dir, keep=[]), factor)

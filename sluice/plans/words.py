@@ -15,6 +15,7 @@ from sluice.operators.rolling import RunningCount, running
 from sluice.operators.words import (
     approx_distinct_words as _approx_distinct_words,
 )
+from sluice.operators.spelling import spelling_suggestions, word_frequencies
 from sluice.operators.word_index import read_index, word_lines_index, write_index
 from sluice.operators.words import (
     explode_words,
@@ -117,3 +118,8 @@ def word_search_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_dir(spark, "word_search_index", out_dir)
     write_index(word_lines_index(read_table(spark, data_dir, "word_lines")), out)
     return read_index(spark, out)
+
+
+def word_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings in the text lines, each with the most frequent word one typing slip away."""
+    return spelling_suggestions(word_frequencies(read_table(spark, data_dir, "word_lines")))
