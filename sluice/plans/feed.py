@@ -143,6 +143,18 @@ def readings_running_sum(spark: SparkSession, data_dir: str,
     return r.select("line_id", "id", "vc", F.col("sum_vc").cast("bigint"))
 
 
+def readings_running_sum_by_range(spark: SparkSession, data_dir: str,
+                                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Running level sum per sensor over all landing files, with the file of each reading.
+
+    The arrival order is cut into ranges of ``block_rows`` lines, whatever files they came
+    in, and each range takes on the sums of those before it.
+    """
+    r = running(feed_readings(spark, data_dir, keep=["line_id", "file_name"]), ["id"], ["line_id"],
+                {"sum_vc": RunningSum("vc")}, block_rows=block_rows)
+    return r.select("line_id", "file_name", "id", "vc", F.col("sum_vc").cast("bigint"))
+
+
 def readings_running_max(spark: SparkSession, data_dir: str,
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Running maximum level per sensor; ``ts`` stays that of the sensor's first reading."""

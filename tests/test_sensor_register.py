@@ -10,7 +10,7 @@ import pytest
 
 from sluice.operators.levels import high_water_timeline
 from sluice.operators.spelling import spelling_suggestions
-from sluice.plans import sensors, words
+from sluice.plans import feed, sensors, words
 
 
 def reading(line):
@@ -61,6 +61,16 @@ def test_timeline_over_small_blocks_and_extreme_times(spark):
     assert high_water_timeline(frame.limit(0)).count() == 0
 
 
+def test_running_sum_carries_on_over_files_and_ranges(spark, data_dir):
+    sums, want = Counter(), []
+    for line_id, file_name, line in sorted(rows_of(data_dir, "sensor_feed", "line_id", "file_name", "value"), key=lambda r: r[0]):
+        if r := reading(line):
+            sums[r[0]] += r[2]
+            want.append((line_id, file_name, r[0], r[2], sums[r[0]]))
+    got = feed.readings_running_sum_by_range(spark, data_dir, block_rows=700).orderBy("line_id").collect()
+    assert list(map(tuple, got)) == want
+
+
 def test_silence(spark, data_dir):
     lines = rows_of(data_dir, "sensor_feed", "value", "received_at")
     newest, heard = max(at for _, at in lines), defaultdict(list)
