@@ -34,20 +34,22 @@ SHARD_TOKENS = 1 << 20
 END_ID = 2
 ROUNDS = 3
 LEAST_COUNT = 64
-SAMPLE_STEP = 8
 _SLOTS_BITS = 17
 
 
-def frequent_pairs(symbols: np.ndarray, most: int) -> np.ndarray:
-    """Pairs (left << 32 | right) that occur about LEAST_COUNT times or more, the commonest first.
-
-    Counts come from every SAMPLE_STEP-th position. They only choose the rules:
-    the coding is lossless whatever is chosen.
-    """
-    pairs = symbols[:-1:SAMPLE_STEP].astype(np.uint64) << np.uint64(32) | symbols[1::SAMPLE_STEP]
-    pairs, counts = np.unique(pairs, return_counts=True)
-    order = np.argsort(-counts, kind="stable")[:most]
-    return pairs[order[counts[order] * SAMPLE_STEP >= LEAST_COUNT]]
+def frequent_pairs(symbols: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
+    """Pairs of neighbours within documents that occur LEAST_COUNT times or more, the commonest first."""
+    inside = np.ones(len(symbols) - 1, bool)
+    inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+    # Short symbols pack into 32 bits, which sort in half the time.
+    bits, kind = (16, np.uint32) if symbols.max() < 1 << 16 else (32, np.uint64)
+    pairs = np.sort((symbols[:-1].astype(kind) << kind(bits) | symbols[1:])[inside])
+    starts = np.flatnonzero(np.concatenate([np.ones(min(len(pairs), 1), bool), pairs[1:] != pairs[:-1]]))
+    counts = np.diff(starts, append=len(pairs))
+    enough = counts >= LEAST_COUNT
+    pairs, counts = pairs[starts[enough]], counts[enough]
+    pairs = pairs[np.argsort(-counts, kind="stable")[:most]]
+    return np.stack([pairs >> kind(bits), pairs & kind((1 << bits) - 1)], 1).astype(np.uint32)
 
 
 def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -66,8 +68,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int,
     for _ in range(rounds):
         if len(symbols) < 2 or len(rules) >= room:
             break
-        pairs = frequent_pairs(symbols, room - len(rules))
-        chosen = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        chosen = frequent_pairs(symbols, ends, room - len(rules))
         table = np.full(1 << _SLOTS_BITS, -1, np.int32)
         table[_slots(*chosen[::-1].T)] = np.arange(len(chosen), dtype=np.int32)[::-1]
         chosen, rank = chosen[table[table >= 0]], None

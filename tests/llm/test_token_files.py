@@ -26,6 +26,16 @@ def test_frequent_pairs_shrink_a_shard():
     assert len(symbols) < len(ids) / 3 and len(rules) and ends.tolist() == [len(symbols)]
 
 
+def test_pairs_are_counted_at_every_place_within_documents():
+    # Made up: (1, 2) stands 64 times, always at an odd place; (3, 4) 63 times; (5, 6) only across documents' ends.
+    ids = np.array([9, 1, 2, 7] * 64 + [3, 4] * 63 + [6, 8, 8, 5] * 100, np.uint32)
+    ends = np.append(64 * 4 + 63 * 2 + 4 * np.arange(101), len(ids))
+    for wide in (0, 1 << 20):
+        pairs = (token_files.frequent_pairs(ids + np.uint32(wide), ends, 100) - wide).tolist()
+        assert [1, 2] in pairs and [3, 4] not in pairs and [5, 6] not in pairs
+        assert pairs[:3] == [[6, 8], [8, 5], [8, 8]]
+
+
 def test_files_hold_every_document_in_order(spark, odd_documents, scratch):
     vocabulary = tokens.read_vocabulary(None, "byte_bpe_50k.json")
     whole = Tokenizer.from_str(vocabulary.decode())
