@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from sluice.operators.partitioning import (
+    deal_upstream,
     partition_random,
     partition_rescale,
     partition_round_robin,
@@ -56,6 +57,20 @@ def test_rescale_sends_each_source_to_its_own_targets(spark):
         assert abs(a - b) <= 0.02 * max(a, b)
 
 
+def test_lines_are_rescaled_evenly_without_a_sort(spark, data_root):
+    df = redistribute.lines_rescale(spark, os.path.join(data_root, "sf0.01"))
+    assert "Sort" not in df._jdf.queryExecution().executedPlan().toString()
+    counts = Counter((r.src_task, r.task) for r in df.select("src_task", "task").collect())
+    assert set(counts) == {(0, 0), (0, 1), (1, 2), (1, 3)}
+    assert max(counts.values()) - min(counts.values()) <= 1
+
+
+def test_many_small_partitions_are_dealt_evenly(spark):
+    src = spark.range(0, 8000, 1, 1600)
+    counts = Counter(r.task for r in partition_rescale(deal_upstream(src, 2), 2, 4, turn_col="turn").collect())
+    assert len(counts) == 4 and all(abs(c - 2000) <= 20 for c in counts.values())
+
+
 def test_fan_out_writes_each_branch(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     df = redistribute.repartition_fan_out(spark, data_dir, m=2, n=4, out_dir=scratch)
