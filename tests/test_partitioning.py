@@ -10,6 +10,7 @@ from sluice.operators.partitioning import (
     partition_random,
     partition_rescale,
     partition_round_robin,
+    partition_turns,
 )
 from sluice.plans import redistribute
 
@@ -71,6 +72,23 @@ def test_many_small_partitions_are_dealt_evenly(spark):
     assert len(counts) == 4 and all(abs(c - 2000) <= 20 for c in counts.values())
 
 
+def test_turns_spread_rows_without_a_sort(spark):
+    df = partition_turns(spark.range(8000), 4, F.col("id"))
+    assert "Sort" not in df._jdf.queryExecution().executedPlan().toString()
+    assert Counter(r.task for r in df.collect()) == {t: 2000 for t in range(4)}
+
+
+def test_fan_out_writes_all_branches_of_a_batch_together(spark, data_root, scratch):
+    df = redistribute.repartition_fan_out(spark, os.path.join(data_root, "sf0.001"), m=2, n=4, out_dir=scratch)
+    assert os.listdir(f"{scratch}/table") == ["batch_id=0"]
+    counts = Counter((r.branch, r.task) for r in df.collect())
+    assert {t for _, t in counts} == set(range(4))
+    even = [counts["rebalance", t] for t in range(4)] + [counts["rescale", t] for t in range(4)]
+    assert max(even) - min(even) <= 2
+    labels = spark.read.text(f"{scratch}/key").groupBy(F.substring_index("value", ">", 1).alias("l")).count()
+    assert {r.l: r["count"] for r in labels.collect()} == {f"key:{t + 1}": c for (b, t), c in counts.items() if b == "key"}
+
+
 def test_fan_out_writes_each_branch(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     df = redistribute.repartition_fan_out(spark, data_dir, m=2, n=4, out_dir=scratch)
