@@ -119,6 +119,36 @@ def test_folds_match_plain_python():
         assert t["s"].tolist() == [3, 7, 8, 13, 15, 6, 20]
 
 
+class _SmallPieces(CountFold):
+    """Fails when it is handed more rows at once than a piece holds."""
+
+    def apply(self, rows, saved):
+        assert len(rows) <= 100
+        return super().apply(rows, saved)
+
+
+def test_fold_takes_a_common_word_in_pieces_and_resumes(spark, scratch):
+    # Lines made up for the test: one word much more common than a piece is long, some words in one file only.
+    lines = pd.DataFrame({"line_id": range(600), "file_name": "f", "line_no": 1,
+                          "value": [f"sea sea w{i % 7} only{i // 200}" for i in range(600)]})
+    stage(lines, f"{scratch}/land", cuts(400, 2))
+    reader = spark.readStream.schema(SCHEMAS["word_lines"]).option("maxFilesPerTrigger", "1")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")
+    try:
+        for start in (0, 2):
+            if start:
+                stage(lines, f"{scratch}/land", [(400, 600)], start=start)
+            jobs.start_word_counts(reader.parquet(f"{scratch}/land"), f"{scratch}/out", f"{scratch}/ck",
+                                   available_now=True, buckets=2, fold=_SmallPieces()).awaitTermination()
+    finally:
+        spark.conf.set(size, before)
+    got = spark.read.parquet(f"{scratch}/out/table").drop("batch_id").toPandas()
+    want = words.running_word_counts(spark.createDataFrame(lines)).toPandas()
+    assert_same_rows(got, want)
+
+
 def test_text_file_word_counts_stream(spark, scratch):
     # Lines made up for the test, with double spaces, a blank line and a line of spaces.
     texts = ["calm sea\ncalm\n", "\nwind  calm\n", "  \nsea wind calm sea\n"]
