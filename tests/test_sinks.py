@@ -6,6 +6,7 @@ import sqlite3
 import uuid
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sluice.functions.readings import reading_json
@@ -153,6 +154,23 @@ def test_user_writer_closes_after_failure(spark, scratch):
         assert conn.execute("SELECT count(*) FROM sensor").fetchone()[0] == 3
 
 
+def test_user_writer_leaves_the_database_free_while_it_gathers_rows(scratch):
+    path = os.path.join(scratch, "w.db")
+    with sqlite3.connect(path) as conn:
+        conn.execute("CREATE TABLE sensor (id TEXT, ts BIGINT, vc INT)")
+    first, second = (RowInsertWriter(sqlite_factory(path, timeout=0.1), "INSERT INTO sensor VALUES (?, ?, ?)",
+                                     ["id", "ts", "vc"]) for _ in range(2))
+    first.open(0, 0)
+    second.open(1, 0)
+    # Rows made up for the test; the second has its fields in another order.
+    first.process(Row(id="a", ts=1, vc=2))
+    second.process(Row(vc=4, ts=3, id="b"))
+    second.close(None)
+    first.close(None)
+    with sqlite3.connect(path) as conn:
+        assert conn.execute("SELECT * FROM sensor ORDER BY id").fetchall() == [("a", 1, 2), ("b", 3, 4)]
+
+
 def test_store_jobs_deliver_through_clients(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     kv = os.path.join(scratch, "kv")
