@@ -31,10 +31,11 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
                        ) -> DataFrame:
     """Parse the feed into a typed readings table and quarantine the rest.
 
-    Lines are read with the declared schema and checked one by one, in one
-    pass: every line is written once, partitioned by the table it belongs
-    to, so valid lines land in ``<out>/table=readings`` and rejected lines,
-    with their raw text and reason, in ``<out>/table=quarantine``.  Each run
+    Lines are read with the declared schema and checked one by one.  Valid
+    lines land in ``<out>/table=readings`` and rejected lines, with their raw
+    text and reason, in ``<out>/table=quarantine``.  Each table is written from
+    its own pass over the feed: one write into both would sort every task's
+    lines by table, and hold them for that.  Each run
     writes a new folder (the write fails rather than add to an existing
     one), so a rerun on the same input gives the same tables and never
     duplicates rows.  Returns the readings table.
@@ -42,11 +43,10 @@ def sensor_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_dir(spark, "sensor_feed_ingest", out_dir)
     parsed = with_parsed(read_table(spark, data_dir, "sensor_feed"))
     ok = F.col("reason").isNull()
-    parsed.select(
-        "line_id", "file_name", "line_no", "id", "ts", "vc",
-        F.when(~ok, F.col("value")).alias("value"), "reason",
-        F.when(ok, F.lit("readings")).otherwise(F.lit("quarantine")).alias("table"),
-    ).write.mode("errorifexists").partitionBy("table").parquet(out)
+    rows = parsed.select("line_id", "file_name", "line_no", "id", "ts", "vc",
+                         F.when(~ok, F.col("value")).alias("value"), "reason")
+    rows.where(ok).write.mode("errorifexists").parquet(f"{out}/table=readings")
+    rows.where(~ok).write.mode("errorifexists").parquet(f"{out}/table=quarantine")
     return _ingested(spark, out, "readings").select(
         "line_id", "file_name", "line_no", "id", "ts", "vc")
 

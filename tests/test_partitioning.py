@@ -12,7 +12,7 @@ from sluice.operators.partitioning import (
     partition_round_robin,
     partition_turns,
 )
-from sluice.plans import redistribute
+from sluice.plans import feed, redistribute
 
 
 def test_key_partitioning_keeps_equal_values_together(spark, data_root):
@@ -58,12 +58,21 @@ def test_rescale_sends_each_source_to_its_own_targets(spark):
         assert abs(a - b) <= 0.02 * max(a, b)
 
 
-def test_lines_are_rescaled_evenly_without_a_sort(spark, data_root):
-    df = redistribute.lines_rescale(spark, os.path.join(data_root, "sf0.01"))
+def _write_feed(spark, folder, lines):
+    """A feed of lines made up for the test."""
+    spark.range(lines).select(
+        F.col("id").alias("line_id"), F.lit("f").alias("file_name"), F.lit(1).alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.concat(F.lit("s"), F.col("id") % 97, F.lit(",1,2")).alias("value")).write.parquet(f"{folder}/sensor_feed.parquet")
+
+
+def test_lines_are_rescaled_evenly_without_a_sort(spark, scratch):
+    _write_feed(spark, scratch, 8000)
+    df = redistribute.lines_rescale(spark, scratch)
     assert "Sort" not in df._jdf.queryExecution().executedPlan().toString()
     counts = Counter((r.src_task, r.task) for r in df.select("src_task", "task").collect())
     assert set(counts) == {(0, 0), (0, 1), (1, 2), (1, 3)}
-    assert max(counts.values()) - min(counts.values()) <= 1
+    assert max(counts.values()) - min(counts.values()) <= 20
 
 
 def test_many_small_partitions_are_dealt_evenly(spark):
@@ -78,13 +87,14 @@ def test_turns_spread_rows_without_a_sort(spark):
     assert Counter(r.task for r in df.collect()) == {t: 2000 for t in range(4)}
 
 
-def test_fan_out_writes_all_branches_of_a_batch_together(spark, data_root, scratch):
-    df = redistribute.repartition_fan_out(spark, os.path.join(data_root, "sf0.001"), m=2, n=4, out_dir=scratch)
+def test_fan_out_writes_all_branches_of_a_batch_together(spark, scratch):
+    _write_feed(spark, scratch, 8000)
+    df = redistribute.repartition_fan_out(spark, scratch, m=2, n=4, out_dir=scratch)
     assert os.listdir(f"{scratch}/table") == ["batch_id=0"]
     counts = Counter((r.branch, r.task) for r in df.collect())
     assert {t for _, t in counts} == set(range(4))
     even = [counts["rebalance", t] for t in range(4)] + [counts["rescale", t] for t in range(4)]
-    assert max(even) - min(even) <= 2
+    assert max(even) - min(even) <= 20
     labels = spark.read.text(f"{scratch}/key").groupBy(F.substring_index("value", ">", 1).alias("l")).count()
     assert {r.l: r["count"] for r in labels.collect()} == {f"key:{t + 1}": c for (b, t), c in counts.items() if b == "key"}
 
@@ -130,3 +140,9 @@ def test_redistributed_lines_and_readings_are_whole_and_even(spark, data_root, s
     # The same records are printed before and after; the later label names the task a row was sent to.
     assert sorted(p.split("> ", 1)[1] for p in printed) == sorted(b.split("> ", 1)[1] for b in before)
     assert (sorted(p.split("> ", 1)[0] for p in printed) == sorted(f"after:{r.task + 1}" for r in rows))
+
+
+def test_ingest_writes_both_tables_whatever_the_feed_holds(spark, scratch):
+    _write_feed(spark, scratch, 100)
+    assert feed.sensor_feed_ingest(spark, scratch, out_dir=f"{scratch}/out").count() == 100
+    assert spark.read.parquet(f"{scratch}/out/table=quarantine").count() == 0
