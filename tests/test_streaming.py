@@ -291,3 +291,20 @@ def test_ingest_from_landing_text_files(spark, scratch):
     assert sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in rejects) == [
         ("feed-000.csv", 1, "bad_ts"), ("feed-000.csv", 3, "bad_vc"),
         ("feed-001.csv", 2, "missing_field")]
+
+
+def test_branches_of_text_are_whole_and_compressed(spark, scratch):
+    # Readings made up for the test.
+    lines = pd.DataFrame({"line_id": range(2000), "file_name": "f", "line_no": 1,
+                          "received_at": pd.Timestamp("2026-10-01"),
+                          "value": [f"st{i % 5},{1790812800000 + i},{i % 700}" for i in range(2000)]})
+    stage(lines, f"{scratch}/land", [(0, 2000)])
+    reader = spark.readStream.schema(SCHEMAS["sensor_feed"])
+    jobs.start_max_fan_out(reader.parquet(f"{scratch}/land"), f"{scratch}/out", f"{scratch}/ck",
+                           available_now=True).awaitTermination()
+    for branch in ("max", "maxby_first", "maxby_last"):
+        folder = f"{scratch}/out/{branch}/batch_id=0"
+        written = [r.value for r in spark.read.text(folder).collect()]
+        assert len(written) == 2000
+        size = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-"))
+        assert size < sum(map(len, written)) / 3
