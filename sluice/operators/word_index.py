@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 SHARDS = 256
 _ENDS = ".,!?;:"
 _SCHEMA = "word string, line_id bigint, file_name string, n_hits bigint, first_pos int, shard int"
 
 
-@F.pandas_udf(StringType())
-def _composed(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFC")
+def _composed(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a text column composed (NFC).
+
+    This is a step of its own, not a function in an expression: Spark copies expressions
+    into the filters it adds, and would start a second Python worker per task for the copy.
+    """
+    at = rows.columns.index(column)
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if t is None else unicodedata.normalize("NFC", t) for t in batch.column(at).to_pylist()]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return rows.mapInArrow(compose, rows.schema)
 
 
 def indexed_form(word: str) -> str:
@@ -27,7 +38,7 @@ def indexed_form(word: str) -> str:
 def composed_words(rows: DataFrame) -> DataFrame:
     """The rows with their column word composed (NFC); only words beyond ASCII pass through Python."""
     wide = F.coalesce(F.col("word").rlike(r"[^\x00-\x7F]"), F.lit(False))
-    return rows.where(~wide).union(rows.where(wide).withColumn("word", _composed("word")))
+    return rows.where(~wide).union(_composed(rows.where(wide), "word"))
 
 
 def index_words(line: Column) -> Column:
@@ -45,9 +56,9 @@ def word_lines_index(lines: DataFrame) -> DataFrame:
     split = lines.select("line_id", "file_name", F.col("value").rlike(r"[^\x00-\x7F]").alias("wide"),
                          index_words(F.col("value")).alias("words")).where(F.size("words") > 0)
     # No word holds a space, and a space composes with nothing.
-    composed = F.split(_composed(F.array_join("words", " ")), " ")
+    joined = split.where("wide").select("line_id", "file_name", F.array_join("words", " ").alias("words"))
     rows = split.where(~F.col("wide")).drop("wide").union(
-        split.where("wide").select("line_id", "file_name", composed))
+        _composed(joined, "words").withColumn("words", F.split("words", " ")))
     return (rows.select("line_id", "file_name", F.posexplode("words").alias("pos", "word"))
             .groupBy("word", "line_id", "file_name").agg(F.count("*").alias("n_hits"), F.min("pos").alias("first_pos")))
 

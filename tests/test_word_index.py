@@ -41,3 +41,10 @@ def test_lookup_finds_every_spelling_and_reads_one_shard(spark, scratch):
     read = [line for line in found._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line]
     assert any("shard" in line for line in read)
     assert find_word(spark, f"{scratch}/index", "absent").count() == 0
+
+
+def test_words_are_composed_once(spark):
+    rows = [(0, "f", "Café cafe")]
+    index = word_lines_index(spark.createDataFrame(rows, "line_id long, file_name string, value string"))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
