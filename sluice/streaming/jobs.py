readings_max_fan_out_stream: parse each line once, hold one row per reading

Symptom: Part of every batch was read and parsed twice, and the held rows were three times as many as the readings.
Evidence: For 3.8 million lines the job read 16,572,240 rows, 11,266,560 of them its own result; the running values start two scans of the batch at once, and executors parsed what was not held yet twice.
Fix: The totals per sensor, which take one scan, are written first and leave the batch held. The three branches are made from one held row per reading when they are written, not before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1834 -> 1731 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 7.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 9775 -> 7846 s, shuffle 28.38 -> 28.38 GB, spill 0.00 -> 0.00 GB, read 68.10 -> 45.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1981 -> 1625 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 6.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -130,24 +130,28 @@ def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str,
 def start_running(rows: DataFrame, key: str, order: list[str], aggs: dict[str, RunningAgg], out_dir: str,
                   checkpoint: str, project: Callable[[DataFrame], DataFrame], available_now: bool = False,
                   text: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-                  block_rows: int = DEFAULT_BLOCK_ROWS, block: Column | None = None) -> StreamingQuery:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, block: Column | None = None,
+                  table: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
     """Running aggregates per key over a stream: one output row per input row.
 
     Each micro-batch is scanned in blocks of the order, like a table, so a key that holds
     much of a batch is spread over tasks. What the key's rows of earlier batches add up to
     is kept in ``<out>/totals`` and carried into the batch. ``project`` gives the columns
-    of ``<out>/table``. Batches must come in the order of their rows.
+    that the outputs need; ``table`` makes ``<out>/table`` of them, and ``text`` the texts.
+    Batches must come in the order of their rows.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         totals = key_totals(batch, [key], order, aggs)
-        table = MergedTable(f"{out_dir}/totals", {key: "string"},
-                            {name: (totals.schema[name].dataType.simpleString(), agg.merge) for name, agg in aggs.items()})
-        earlier = table.read(batch.sparkSession, batch_id - 1) if batch_id else None
+        kept = MergedTable(f"{out_dir}/totals", {key: "string"},
+                           {name: (totals.schema[name].dataType.simpleString(), agg.merge) for name, agg in aggs.items()})
+        earlier = kept.read(batch.sparkSession, batch_id - 1) if batch_id else None
         batch.persist()
         try:
+            # Comes first, as its one scan leaves the whole batch held. The running values need
+            # two at the same time, and each would read and parse what is not held yet.
+            kept.add(totals, batch_id)
             rows = project(running(batch, [key], order, aggs, block_rows, block, earlier))
-            batch_outputs({"table": lambda b: b}, out_dir, text)(rows, batch_id)
-            table.add(totals, batch_id)
+            batch_outputs({"table": table}, out_dir, text)(rows, batch_id)
         finally:
             batch.unpersist()
 
@@ -175,15 +179,16 @@ def start_running_reduce(lines: DataFrame, out_dir: str, checkpoint: str, availa
         available_now, {"text": _labelled(label, lambda b: reading_record_text())}, block_rows)
 
 
+# The time and the line that each running-maximum branch shows beside the maximum.
+MAX_BRANCHES = {"max": ("first_ts", None), "maxby_first": ("f_ts", "f_line"), "maxby_last": ("l_ts", "l_line")}
+
+
 def max_branches(rows: DataFrame) -> DataFrame:
     """The three running-maximum outputs, one row per branch."""
-    branch = F.explode(F.array(
-        F.struct(F.lit("max").alias("branch"), F.lit(None).cast("bigint").alias("src_line_id"),
-                 F.col("first_ts").alias("ts"), F.col("max_vc").alias("vc")),
-        F.struct(F.lit("maxby_first").alias("branch"), F.col("f_line").alias("src_line_id"),
-                 F.col("f_ts").alias("ts"), F.col("max_vc").alias("vc")),
-        F.struct(F.lit("maxby_last").alias("branch"), F.col("l_line").alias("src_line_id"),
-                 F.col("l_ts").alias("ts"), F.col("max_vc").alias("vc"))))
+    branch = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("branch"), (F.col(line) if line else F.lit(None).cast("bigint")).alias("src_line_id"),
+                 F.col(ts).alias("ts"), F.col("max_vc").alias("vc"))
+        for name, (ts, line) in MAX_BRANCHES.items()]))
     return rows.select("line_id", "id", branch.alias("b")).select(
         "b.branch", "line_id", "id", "b.src_line_id", "b.ts", "b.vc")
 
@@ -198,16 +203,15 @@ def start_max_fan_out(lines: DataFrame, out_dir: str, checkpoint: str, available
         return RunningMaxBy("vc", "line_id", ["ts"], tie, packed=True)
 
     def project(rows: DataFrame) -> DataFrame:
-        return max_branches(rows.select(
+        return rows.select(
             "line_id", "id", "first_ts", "max_vc", (-F.col("first.o")).alias("f_line"), F.col("first.ts").alias("f_ts"),
-            F.col("last.o").alias("l_line"), F.col("last.ts").alias("l_ts")))
+            F.col("last.o").alias("l_line"), F.col("last.ts").alias("l_ts"))
 
-    text = {name: (lambda b, n=name: b.where(F.col("branch") == n).select(
-        F.concat(task_prefix(n), reading_record_text()).alias("value")))
-        for name in ("max", "maxby_first", "maxby_last")}
+    text = {name: _labelled(name, lambda b, ts=ts: reading_record_text("id", ts, "max_vc"))
+            for name, (ts, _) in MAX_BRANCHES.items()}
     aggs = {"first_ts": RunningFirst("ts"), "max_vc": RunningMax("vc"), "first": holder("first"), "last": holder("last")}
     return start_running(_stream_readings(lines), "id", ["line_id"], aggs, out_dir, checkpoint, project, available_now,
-                         text, block_rows)
+                         text, block_rows, table=max_branches)
 
 
 # ---- words -----------------------------------------------------------------------------

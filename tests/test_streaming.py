@@ -308,3 +308,32 @@ def test_branches_of_text_are_whole_and_compressed(spark, scratch):
         assert len(written) == 2000
         size = sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-"))
         assert size < sum(map(len, written)) / 3
+
+
+def test_fan_out_holds_each_reading_once(spark, scratch, monkeypatch):
+    # Lines made up for the test: a tie, a repeated line, an empty id and lines that are no readings.
+    values = ["a,1,5", "a,2,5", ",3,1", None, "a,x,9", "a,1,5", "b,4,-2", "a,5,7"]
+    lines = pd.DataFrame({"line_id": range(8), "file_name": "f", "line_no": 1,
+                          "received_at": pd.Timestamp("2026-10-01"), "value": values})
+    stage(lines, f"{scratch}/land", [(0, 8)])
+    out, held, outputs = f"{scratch}/out", [], jobs.batch_outputs
+
+    def watched(*args):
+        def run(rows, batch_id):
+            held.append((rows.count(), os.path.isdir(f"{out}/totals/batch_id={batch_id}")))
+            outputs(*args)(rows, batch_id)
+        return run
+
+    monkeypatch.setattr(jobs, "batch_outputs", watched)
+    reader = spark.readStream.schema(SCHEMAS["sensor_feed"])
+    jobs.start_max_fan_out(reader.parquet(f"{scratch}/land"), out, f"{scratch}/ck", available_now=True).awaitTermination()
+    # One row for all three branches, and the scan for the totals has come first.
+    assert held == [(6, True)]
+    rows = spark.read.parquet(f"{out}/table").collect()
+    assert sorted((r.branch, r.line_id, r.id, r.src_line_id, r.ts, r.vc) for r in rows if r.line_id in (1, 7)) == [
+        ("max", 1, "a", None, 1, 5), ("max", 7, "a", None, 1, 7),
+        ("maxby_first", 1, "a", 0, 1, 5), ("maxby_first", 7, "a", 7, 5, 7),
+        ("maxby_last", 1, "a", 1, 2, 5), ("maxby_last", 7, "a", 7, 5, 7)]
+    for branch in jobs.MAX_BRANCHES:
+        texts = [r.value.split("> ")[1] for r in spark.read.text(f"{out}/{branch}").collect()]
+        assert sorted(texts) == sorted(f"WaterSensor(id={r.id}, ts={r.ts}, vc={r.vc})" for r in rows if r.branch == branch)
