sensor_level_outliers: share one shuffle of the readings, find medians without a join by sensor

Symptom: The job shuffled ten times what it read, and scanned and parsed the feed four times.
Evidence: Each join by sensor added its own null filter, so the distinct readings were shuffled three times; each median sent all levels of all sensors through one more shuffle only to learn the sensor's number of readings.
Fix: Readings without a sensor are left out once, before the steps part. The number of readings of a sensor comes with the values that blocks carry, so the levels stay where the running count left them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1129 s, shuffle 6.64 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.74 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 1255 -> 913 MB; at 6 GB of input CPU 8714 -> 6209 s, shuffle 42.24 -> 26.05 GB, spill 1.30 -> 1.30 GB, read 9.01 -> 4.51 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1255 -> 1252 MB; with hot keys, at 1 GB of input CPU 1826 -> 1234 s, shuffle 6.64 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.74 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1255 -> 913 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.rolling import PreviousValue, RunningCount, RunningSum, running
+from sluice.operators.rolling import KeySum, PreviousValue, RunningCount, RunningSum, running
 
 ALARM_LEVEL = 600
 OUTLIER_FACTOR = 6.0
@@ -70,8 +70,7 @@ def middle_sums(counts: DataFrame, value: str) -> DataFrame:
     passes the middle, so no id's values are gathered anywhere.
     """
     block = F.call_function("div", F.col(value).cast("bigint"), F.lit(BLOCK_LEVELS).cast("bigint"))
-    reached = running(counts, ["id"], [value], {"upto": RunningSum("n")}, block=block)
-    placed = reached.join(counts.groupBy("id").agg(F.sum("n").alias("total")), "id")
+    placed = running(counts, ["id"], [value], {"upto": RunningSum("n"), "total": KeySum("n")}, block=block)
     before, total = F.col("upto") - F.col("n"), F.col("total")
 
     def holds(place: Column) -> Column:
@@ -83,13 +82,17 @@ def middle_sums(counts: DataFrame, value: str) -> DataFrame:
 
 def level_outliers(readings: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """Distinct readings further from their sensor's median than ``factor`` median deviations."""
-    distinct = readings.select("id", "ts", "vc").distinct()
+    # Readings without a sensor match no range. Left out here, they are not left out again by
+    # each join, and all steps share one shuffle of the distinct readings.
+    distinct = readings.where("id is not null").select("id", "ts", "vc").distinct()
     levels = distinct.groupBy("id", "vc").agg(F.count("*").alias("n"))
     # Twice the distance to the median is a whole number, so all of this is exact.
     away = levels.join(middle_sums(levels, "vc"), "id").withColumn("away", F.abs(2 * F.col("vc").cast("bigint") - F.col("both")))
     spread = middle_sums(away.groupBy("id", "away").agg(F.sum("n").alias("n")), "away")
     found = (away.join(spread.withColumnRenamed("both", "spread"), "id")
-             .select("id", "vc", "away", (F.col("both") / 2).alias("median_vc"), (F.col("spread") / 4).alias("mad_vc"))
+             .select(F.col("id").alias("sensor"), F.col("vc").alias("level"), "away", (F.col("both") / 2).alias("median_vc"), (F.col("spread") / 4).alias("mad_vc"))
              .where(F.col("away") / 2 > F.lit(factor) * F.col("mad_vc")))
-    # Joined by sensor and level, which spreads a busy sensor.
-    return distinct.join(found, ["id", "vc"]).select("id", "ts", "vc", "median_vc", "mad_vc")
+    # Joined by sensor and level, which spreads a busy sensor. No level found is null; the
+    # null-safe comparison spares the other side a filter that would set it apart.
+    same = (F.col("id") == F.col("sensor")) & F.col("vc").eqNullSafe(F.col("level"))
+    return distinct.join(found, same).select("id", "ts", "vc", "median_vc", "mad_vc")

@@ -108,6 +108,23 @@ class RunningCount(RunningSum):
         return F.lit(1).cast("bigint")
 
 
+@dataclass
+class KeySum(RunningSum):
+    """Sum of ``value`` over all rows of the key, the same at every row.
+
+    It comes with what the blocks carry, so the rows are not shuffled again for it.
+    """
+
+    def local(self, w):
+        return F.lit(None)
+
+    def carry(self, total, w_prev):
+        return F.sum(total).over(w_prev.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def combine(self, carried, local):
+        return carried
+
+
 @dataclass
 class RunningMax(RunningAgg):
     """Largest ``value`` so far (any orderable type, structs included)."""

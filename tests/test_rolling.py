@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from sluice.operators.rolling import (
+    KeySum,
     PreviousMax,
     PreviousValue,
     RunningCount,
@@ -93,6 +94,15 @@ def test_nullable_keys_form_one_group(spark):
     assert {x.seq: x.s for x in r.collect()} == {1: 5, 2: 1, 3: 12, 4: 14}
 
 
+def test_key_sum_is_the_same_at_every_row(spark):
+    df = spark.createDataFrame([(1, None, 5), (2, "x", 1), (3, None, 7), (9, None, 2), (9, "x", None), (4, "y", None)],
+                               "seq bigint, id string, vc int")
+    for block_rows in (2, 100):
+        r = running(df, ["id"], ["seq"], {"s": KeySum("vc")}, block_rows=block_rows)
+        assert {(x.id, x.seq): x.s for x in r.collect()} == {
+            (None, 1): 14, (None, 3): 14, (None, 9): 14, ("x", 2): 1, ("x", 9): 1, ("y", 4): None}
+
+
 def test_multi_column_order_and_block_expression(spark):
     df = spark.createDataFrame([(1, 0, "w"), (1, 1, "w"), (2, 0, "w"), (5, 3, "w"), (5, 1, "v")],
                                "line_id bigint, pos int, word string")
