network_high_water_timeline: deal out the levels once, carry only changes on

Symptom: The job wrote five times as much shuffle as it read, most of it the same levels again.
Evidence: What each sensor's blocks carry was shuffled anew beside the rows themselves, and every reading went on to the sums over time though only one in four changes a sensor's state.
Fix: One shuffle by sensor and block serves the rows and what their blocks carry. Readings that change nothing are left out before the sums, apart from each sensor's first. Previous numbers are found by hash aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 787 s, shuffle 3.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 4915 -> 3719 s, shuffle 20.05 -> 14.00 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1064 -> 792 s, shuffle 3.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB.

@@ -53,14 +53,19 @@ def high_water_timeline(readings: DataFrame, alarm: int = ALARM_LEVEL, block_ms:
         return F.call_function("div", F.col(ts), F.lit(block_ms).cast("bigint"))
 
     levels = readings.groupBy("id", "ts").agg((F.max("vc") >= alarm).cast("bigint").alias("high"))
-    changes = running(levels, ["id"], ["ts"], {"before": PreviousValue("high")}, block=block("ts"))
-    moments = changes.groupBy("ts").agg(F.sum(F.col("high") - F.coalesce("before", F.lit(0))).alias("change"))
+    # Dealt out once by sensor and block, for the rows and for what their blocks carry. A struct
+    # is never null, so it stands for the sensor as it is.
+    dealt = levels.select(F.struct("id").alias("sensor"), block("ts").alias("block"), "ts", "high").repartition("sensor", "block")
+    changes = running(dealt, ["sensor"], ["ts"], {"before": PreviousValue("high")}, block=F.col("block")).withColumn(
+        "change", F.col("high") - F.coalesce("before", F.lit(0)))
+    # Most readings change nothing. Each sensor's first one stays, as the earliest of them begins the timeline.
+    moments = changes.where((F.col("change") != 0) | F.col("before").isNull()).groupBy("ts").agg(F.sum("change").alias("change"))
     counted = running(moments, [], ["ts"], {"n_high": RunningSum("change"), "place": RunningCount()}, block=block("ts"))
     starts = counted.where((F.col("change") != 0) | (F.col("place") == 1)).select(
-        F.col("ts").alias("start_ts"), F.bitwise_not("ts").alias("back"), "n_high")
+        F.bitwise_not("ts").alias("back"), "n_high")
     # Read backwards, the stretch before a row is the next one in time.
-    return running(starts, [], ["back"], {"end_ts": PreviousValue("start_ts")}, block=block("back")).select(
-        "start_ts", "end_ts", "n_high")
+    return running(starts, [], ["back"], {"next": PreviousValue("back")}, block=block("back")).select(
+        F.bitwise_not("back").alias("start_ts"), F.bitwise_not("next").alias("end_ts"), "n_high")
 
 
 def middle_sums(counts: DataFrame, value: str) -> DataFrame:

@@ -346,10 +346,11 @@ class PreviousValue(RunningAgg):
         return F.last(self._s()).over(w)
 
     def total(self):
-        return F.max_by(self._s(), F.col(_ORD))
+        # Bare, as in RunningFirst: numbers keep hash aggregation.
+        return F.max_by(_as_col(self.value), F.col(_ORD))
 
     def carry(self, total, w_prev):
-        return F.last(total).over(w_prev)
+        return F.last(F.struct(total.alias("v"))).over(w_prev)
 
     def combine(self, carried, local):
         return F.coalesce(local, carried)["v"]

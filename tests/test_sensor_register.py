@@ -61,6 +61,17 @@ def test_timeline_over_small_blocks_and_extreme_times(spark):
     assert high_water_timeline(frame.limit(0)).count() == 0
 
 
+def test_timeline_deals_out_levels_once_and_only_changes_after(spark):
+    # Readings made up for the test. A missing id is a sensor too.
+    readings = [("a", 1, 9), (None, 2, 9), ("a", 4, 1), (None, 5, 9), ("b", 6, 1), ("a", 7, 9), ("b", 8, 2)]
+    frame = spark.createDataFrame(readings, "id string, ts bigint, vc int")
+    found = high_water_timeline(frame, 5, block_ms=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (2, 4, 2), (4, 7, 1), (7, None, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The rows and what their blocks carry share one shuffle of the levels.
+    assert re.search(r"ReusedExchange .*hashpartitioning\(sensor#\d+, block#", plan)
+
+
 def test_running_sum_carries_on_over_files_and_ranges(spark, data_dir):
     sums, want = Counter(), []
     for line_id, file_name, line in sorted(rows_of(data_dir, "sensor_feed", "line_id", "file_name", "value"), key=lambda r: r[0]):
